@@ -125,8 +125,13 @@ def link_rows(
     matched = right.join(keys, on=right_id, how="inner")
     right_cols = [c for c in right.columns if c not in left.columns]
     linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "inner", null_safe)
-    ids = keys.select(*left_ids).distinct()
-    unmatched = _join_ids(left, ids, left_ids, "left_anti", null_safe)
+    unmatched = unlinked(left, pairs, left_ids, null_safe)
     for c in right_cols:
         unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
     return linked.select(*left.columns, *right_cols).unionByName(unmatched)
+
+
+def unlinked(left: DataFrame, pairs: DataFrame, left_ids: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``left`` whose ids appear in no linked pair."""
+    ids = pairs.select(*left_ids).distinct()
+    return _join_ids(left, ids, left_ids, "left_anti", null_safe)
