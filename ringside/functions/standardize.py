@@ -143,7 +143,7 @@ def numerals_to_digits(c: str | Column) -> Column:
 def fighter_name(c: str | Column) -> Column:
     """A fighter's name for grouping: no-break spaces become spaces and
     leading and trailing white space is removed.  Empty becomes NULL."""
-    out = F.regexp_replace(_col(c), " ", " ")
+    out = F.regexp_replace(_col(c), "\u00a0", " ")
     out = F.regexp_replace(out, r"(?U)^\s+|\s+$", "")
     return F.when(out != "", out)
 
@@ -151,6 +151,6 @@ def fighter_name(c: str | Column) -> Column:
 def name_key(c: str | Column) -> Column:
     """Case- and spacing-insensitive key: runs of Unicode white space become one
     space, then the value is trimmed and lower-cased.  Accents are kept."""
-    out = F.regexp_replace(_col(c), r"(?U)[\s ]+", " ")
+    out = F.regexp_replace(_col(c), r"(?U)[\s\u00a0]+", " ")
     out = F.regexp_replace(out, r"^ | $", "")
     return F.lower(out)

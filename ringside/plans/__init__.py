@@ -1,3 +1,19 @@
 """The datasets: each function builds one lazy Spark plan from the raw tables
 (or from another plan's output) and returns a DataFrame.  Writing is left to
-the caller or to :mod:`ringside.plans.build`."""
+the caller or to :mod:`ringside.plans.build`.
+
+Beside the plan modules lie ``<dataset>.sql`` files: DuckDB statements over
+the raw tables (registered as views under their names) that state what a
+dataset returns independently of the Spark plans.  The tests compare the two.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Dataset name -> DuckDB SQL text, one per ``.sql`` file in this package."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

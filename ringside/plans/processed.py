@@ -208,13 +208,16 @@ def processed_payload_results(payloads: DataFrame) -> DataFrame:
 # --- stats listing -----------------------------------------------------------
 
 
+LISTING_DATE_FORMATS = (MONTH_FIRST,)
+
+
 def processed_listing(listing: DataFrame) -> DataFrame:
     """Split ``Title: A vs. B`` and ``City, State, Country``; type the date."""
     title, f1, f2 = split_parts("event_name", r":| vs\. ", 3)
     city, state, country = split_parts("event_locations", ", ", 3)
     return listing.select(
         "event_details",
-        parse_date("event_date", (MONTH_FIRST,)).alias("event_date"),
+        parse_date("event_date", LISTING_DATE_FORMATS).alias("event_date"),
         title.alias("event_title"),
         f1.alias("fighter1"),
         f2.alias("fighter2"),
