@@ -175,11 +175,18 @@ def linked_tidewater(event_rows: DataFrame, fight_rows: DataFrame) -> DataFrame:
     return newest_first(linked_promotion(event_rows, fight_rows, "TDW"))
 
 
+KESTREL_COLUMNS = [
+    "event_num", "event", "date", "venue", "city", "state", "country", "attendance",
+    "weight_class", "winner", "loser", "method", "round", "time", "fight_card",
+]
+
+
 def link_kestrel(event_rows: DataFrame, payloads: DataFrame) -> DataFrame:
     """KCL events and payload fights share the event's content id: an inner join."""
     events = P.processed_events_kestrel(event_rows)
     fights = P.processed_payload_results(payloads).drop("event_name")
-    return events.join(fights, on="event_id", how="inner").drop("event_id")
+    joined = events.join(fights, on="event_id", how="inner")
+    return joined.select(*KESTREL_COLUMNS)
 
 
 def linked_kestrel(event_rows: DataFrame, payloads: DataFrame) -> DataFrame:
