@@ -20,7 +20,9 @@ from ringside.plans import audits as U
 from ringside.plans import catalogue as C
 from ringside.plans import harvest as H
 from ringside.plans import linked as L
+from ringside.plans import exports as X
 from ringside.plans import processed as P
+from ringside.session import fresh_dir
 from ringside.sources.tables import read_table
 
 
@@ -342,3 +344,16 @@ def fight_duration_by_weight_class(spark: SparkSession, root: str) -> DataFrame:
 def card_section_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fights and events per card section and organization."""
     return A.card_section_counts(_catalogue(spark, root))
+
+
+# --- exports -------------------------------------------------------------------
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Raw event rows written as header CSV to a new folder and read back."""
+    return X.csv_round_trip(_t(spark, root, "event_rows"), fresh_dir(spark, "csv_round_trip"))
+
+
+def json_records_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Listing records written as JSON to a new folder and read back."""
+    return X.json_records_round_trip(_t(spark, root, "listing_rows"), fresh_dir(spark, "json_round_trip"))
