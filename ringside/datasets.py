@@ -24,6 +24,7 @@ from ringside.plans import exports as X
 from ringside.plans import processed as P
 from ringside.session import fresh_dir
 from ringside.sources.tables import read_table
+from ringside.streaming import ingest as S
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -357,3 +358,31 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def json_records_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Listing records written as JSON to a new folder and read back."""
     return X.json_records_round_trip(_t(spark, root, "listing_rows"), fresh_dir(spark, "json_round_trip"))
+
+
+# --- streams ---------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_dir(spark, name)
+    return f"{base}/target", f"{base}/checkpoint"
+
+
+def stream_fight_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Raw fight rows ingested as a stream into one typed, deduplicated table."""
+    return S.stream_fight_ingest(spark, root, *_stream_dirs(spark, "stream_fight_ingest"))
+
+
+def stream_event_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current event table kept from re-scraped event-list rows."""
+    return S.stream_event_upsert(spark, root, *_stream_dirs(spark, "stream_event_upsert"))
+
+
+def stream_daily_scrape_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fight rows scraped per promotion and day, late rows counted."""
+    return S.stream_daily_scrape_counts(spark, root, *_stream_dirs(spark, "stream_daily_scrape_counts"))
+
+
+def stream_page_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """Fight rows harvested from pages as they are fetched."""
+    return S.stream_page_harvest(spark, root, *_stream_dirs(spark, "stream_page_harvest"))
