@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from ringside.operators.html import latest_fetches
 from ringside.plans import analytics as A
+from ringside.plans import build as B
 from ringside.plans import audits as U
 from ringside.plans import catalogue as C
 from ringside.plans import harvest as H
 from ringside.plans import linked as L
 from ringside.plans import exports as X
 from ringside.plans import processed as P
-from ringside.session import fresh_dir
+from ringside.session import fresh_dir, shared_dir
 from ringside.sources.tables import read_table
 from ringside.streaming import ingest as S
 
@@ -386,3 +387,12 @@ def stream_daily_scrape_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_page_harvest(spark: SparkSession, root: str) -> DataFrame:
     """Fight rows harvested from pages as they are fetched."""
     return S.stream_page_harvest(spark, root, *_stream_dirs(spark, "stream_page_harvest"))
+
+
+# --- everything ------------------------------------------------------------------
+
+
+def build_all_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Every layer written under ``<shared folder>/catalogue_build`` (replaced
+    on each run); returns the catalogue read back, newest first."""
+    return B.build_all(spark, root, f"{shared_dir(spark)}/catalogue_build")

@@ -181,13 +181,17 @@ KESTREL_COLUMNS = [
 ]
 
 
-def link_kestrel(event_rows: DataFrame, payloads: DataFrame) -> DataFrame:
-    """KCL events and payload fights share the event's content id: an inner join."""
-    events = P.processed_events_kestrel(event_rows)
-    fights = P.processed_payload_results(payloads).drop("event_name")
-    joined = events.join(fights, on="event_id", how="inner")
+def join_kestrel(events: DataFrame, fights: DataFrame) -> DataFrame:
+    """Processed KCL events and payload fights share the event's content id:
+    an inner equi-join on it (repeated inputs repeat pairs)."""
+    joined = events.join(fights.drop("event_name"), on="event_id", how="inner")
     return joined.select(*KESTREL_COLUMNS)
 
 
+def link_kestrel(event_rows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """KCL events linked to their payload fights, from the raw tables."""
+    return join_kestrel(P.processed_events_kestrel(event_rows), P.processed_payload_results(payloads))
+
+
 def linked_kestrel(event_rows: DataFrame, payloads: DataFrame) -> DataFrame:
     return newest_first(link_kestrel(event_rows, payloads))
