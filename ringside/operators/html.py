@@ -17,6 +17,7 @@ Record kinds:
   table), ``cells`` as parsed (tag, trimmed text, spans, classes, first anchor,
   first span) and ``grid``, the row with row and column spans expanded (a
   spanned cell's text repeated in every position it covers).
+* ``page``    - one per parsed page, so a page with nothing in it is still seen.
 * ``error``   - a page the parser could not read, with the reason.
 
 Text is the element's text content with character references decoded; cell
@@ -328,6 +329,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if html is None:
                 out.append({"url": url, "kind": "error", "error": "no html"})
                 continue
+            out.append({"url": url, "kind": "page"})
             try:
                 items = parse_html(html)
             except Exception as exc:  # a broken page is reported, not fatal
