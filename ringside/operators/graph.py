@@ -1,10 +1,16 @@
 """Connected components of an undirected graph held as an edge table.
 
-Min-label propagation: every node starts with its own id as label and, each
-round, takes the smallest label among itself and its neighbours.  A round is
-one join and one grouped minimum, so the work is spread by node id across the
-cluster; nothing is collected.  The label table is checkpointed every round
-to the session's shared checkpoint folder, which keeps the lineage (and the
+Min-label propagation with pointer jumping.  Every node starts with its own id
+as label.  Each round (1) a node takes the smallest label among itself and its
+neighbours, then (2) takes the label of the node its label names, if smaller.
+Step 1 moves the minimum one hop per round; step 2 halves the remaining
+distance along chains of labels, so long paths converge in a few rounds
+rather than one round per hop.  Labels are always ids of nodes in the same
+component, and the fixed point gives every node its component's smallest id.
+
+A round is two joins and one grouped minimum, spread by node id across the
+cluster; nothing is collected.  The label table is checkpointed every round to
+the session's shared checkpoint folder, which keeps the lineage (and the
 recovery cost after a lost executor) to one round.  Rounds stop when no label
 changes; the count of changed labels is the only value brought back.
 """
@@ -18,7 +24,7 @@ from ringside.session import shared_dir
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: list[str] | None = None, max_rounds: int = 100
+    nodes: DataFrame, edges: DataFrame, group: list[str] | None = None, max_rounds: int = 200
 ) -> DataFrame:
     """``nodes(group..., node)`` and ``edges(group..., src, dst)`` ->
     ``(group..., node, component, size)`` where component is the smallest node
@@ -26,29 +32,28 @@ def connected_components(
     group = list(group or [])
     spark = nodes.sparkSession
     shared_dir(spark)
-    both = edges.select(*group, "src", "dst").unionByName(
-        edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src") != F.col("dst")).distinct()
-    both = both.checkpoint()
+    both = (
+        edges.select(*group, "src", "dst")
+        .unionByName(edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
+        .checkpoint()
+    )
     labels = nodes.select(*group, "node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"], how="inner")
-            .select(*group, F.col("dst").alias("node"), "label")
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy(*group, "node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+        offered = both.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"], how="inner").select(
+            *group, F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("o"), on=[*group, "node"], how="inner")
-            .filter(F.col("u.label") != F.col("o.label"))
-            .count()
+        own = labels.select(*group, "node", "label", F.col("label").alias("old"))
+        spread = own.unionByName(offered).groupBy(*group, "node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old")
         )
-        labels = updated
+        target = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = spread.join(target, on=[*group, "label"], how="left").select(
+            *group, "node", F.least(F.col("label"), F.coalesce("jump", "label")).alias("label"), "old"
+        ).checkpoint()
+        changed = jumped.filter(F.col("label") != F.col("old")).count()
+        labels = jumped.select(*group, "node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy(*group, "label").agg(F.count("*").alias("size"))

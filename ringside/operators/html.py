@@ -348,24 +348,35 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def parse_pages(pages: DataFrame) -> DataFrame:
     """``pages(url, html)`` -> one record per heading, table and table row.
 
-    Pages are parsed where they are stored (no shuffle); only ``url`` and
-    ``html`` cross into Python.  Filter ``pages`` to the pages a job needs
+    Only ``url`` and ``html`` cross into Python.  Filter ``pages`` to the pages a job needs
     before calling, since Catalyst cannot push filters through Python.
     """
-    return pages.select("url", "html").mapInArrow(_parse_batches, ITEM_SCHEMA)
+    spark = pages.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # Parsing is the costly step, so pages are spread by url over a fixed
+    # number of tasks first; adaptive execution would otherwise pack a small
+    # page table into a single Python task.
+    spread = pages.select("url", "html").repartition(parts, "url")
+    return spread.mapInArrow(_parse_batches, ITEM_SCHEMA)
+
+
+def latest_fetch_keys(web_pages: DataFrame) -> DataFrame:
+    """``(url, page_id)`` of the latest fetch of every url (greatest
+    fetched_at, then page_id).  Reads only the three narrow columns."""
+    latest = web_pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("f"))
+    return latest.select("url", F.col("f.page_id").alias("page_id"))
 
 
 def latest_fetches(web_pages: DataFrame) -> DataFrame:
-    """The latest fetch of every url (greatest fetched_at, then page_id),
-    failed fetches included, with all its columns.
+    """The latest fetch of every url, failed fetches included, with all its
+    columns.
 
-    ``max_by`` over a struct keeps one row per url in a single aggregation:
-    partial aggregation on each task, then one shuffle by url.  The html is
-    carried along, so only the winning fetch's page reaches later stages.
+    The winners are chosen from the narrow columns first; the page bodies are
+    then kept by a semi-join on ``(url, page_id)``, so no superseded page's
+    html is shuffled.  When the winner table is small adaptive execution
+    broadcasts it and the pages are not shuffled at all.
     """
-    order = F.struct("fetched_at", "page_id")
-    latest = web_pages.groupBy("url").agg(F.max_by(F.struct(*web_pages.columns), order).alias("p"))
-    return latest.select("p.*")
+    return web_pages.join(latest_fetch_keys(web_pages), on=["url", "page_id"], how="left_semi")
 
 
 def readable_pages(web_pages: DataFrame) -> DataFrame:

@@ -120,15 +120,15 @@ def link_rows(
     Every (left row, right row) whose names form a pair gives one row; a left
     row with no pair gives one row with NULL right columns.  Output columns are
     the left's, then the right's.
+
+    The pairs are first joined to the right rows (every pair's right name
+    comes from ``right``, so each pair meets at least one row); one left outer
+    join then yields both the linked rows and the unlinked ones.
     """
-    keys = pairs.select(*left_ids, right_id)
-    matched = right.join(keys, on=right_id, how="inner")
     right_cols = [c for c in right.columns if c not in left.columns]
-    linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "inner", null_safe)
-    unmatched = unlinked(left, pairs, left_ids, null_safe)
-    for c in right_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
-    return linked.select(*left.columns, *right_cols).unionByName(unmatched)
+    matched = pairs.select(*left_ids, right_id).join(right, on=right_id, how="inner")
+    linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "left", null_safe)
+    return linked.select(*left.columns, *right_cols)
 
 
 def unlinked(left: DataFrame, pairs: DataFrame, left_ids: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:

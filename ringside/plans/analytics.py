@@ -19,6 +19,7 @@ from ringside.functions import fighter_name, name_key
 from ringside.operators.graph import connected_components
 from ringside.operators.periods import densify_periods, period_delta
 from ringside.plans import processed as P
+from ringside.session import shared_dir
 
 
 def _union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -321,7 +322,10 @@ def rematches(catalogue: DataFrame) -> DataFrame:
 def opponent_graph_components(catalogue: DataFrame) -> DataFrame:
     """Connected groups of fighters who fought each other."""
     w, l = fighter_name("winner"), fighter_name("loser")
-    named = catalogue.select(w.alias("a"), l.alias("b"))
+    # Nodes and edges both come from these pairs: materialise them once so the
+    # catalogue is not rebuilt for each.
+    shared_dir(catalogue.sparkSession)
+    named = catalogue.select(w.alias("a"), l.alias("b")).checkpoint()
     nodes = named.select(F.explode(F.array("a", "b")).alias("node")).filter(F.col("node").isNotNull())
     edges = named.filter(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
         F.col("a").alias("src"), F.col("b").alias("dst")

@@ -17,6 +17,7 @@ from ringside.operators.graph import connected_components
 from ringside.operators.linkage import unlinked
 from ringside.plans import linked as L
 from ringside.plans import processed as P
+from ringside.session import shared_dir
 
 LINKED_PROMOTIONS = ("VEL", "BRW", "TDW")
 
@@ -164,7 +165,8 @@ def orphan_result_names(event_rows: DataFrame, fight_rows: DataFrame, promotion:
 
 def event_alias_components(event_rows: DataFrame, fight_rows: DataFrame) -> DataFrame:
     """Alias clusters: names connected through matched linkage pairs."""
-    audit = linkage_audit(event_rows, fight_rows)
+    shared_dir(event_rows.sparkSession)
+    audit = linkage_audit(event_rows, fight_rows).checkpoint()
     nodes = audit.select("promotion", F.col("event").alias("node")).unionByName(
         audit.select("promotion", F.col("event_name").alias("node"))
     ).filter(F.col("node").isNotNull()).distinct()
