@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.operators.html import latest_fetches
+from ringside.operators.html import latest_fetches, parse_pages
 from ringside.plans import analytics as A
 from ringside.plans import build as B
 from ringside.plans import audits as U
@@ -23,7 +23,7 @@ from ringside.plans import harvest as H
 from ringside.plans import linked as L
 from ringside.plans import exports as X
 from ringside.plans import processed as P
-from ringside.session import fresh_dir, shared_dir
+from ringside.session import fresh_dir, keep, shared_dir
 from ringside.sources.tables import read_table
 from ringside.streaming import ingest as S
 
@@ -200,34 +200,36 @@ def raw_stats_listing(spark: SparkSession, root: str) -> DataFrame:
     return H.raw_stats_listing(items)
 
 
-def _results_items(spark: SparkSession, root: str) -> DataFrame:
-    return H.parsed(_web_pages(spark, root), H.results_page_filter())
-
-
 def raw_results_velmora(spark: SparkSession, root: str) -> DataFrame:
     """VEL fight rows harvested from the index and results pages."""
-    return H.raw_results(_results_items(spark, root), "VEL")
+    return H.harvest_results(_web_pages(spark, root), "VEL")[0]
 
 
 def raw_results_brasswing(spark: SparkSession, root: str) -> DataFrame:
     """BRW fight rows harvested from the index and results pages."""
-    return H.raw_results(_results_items(spark, root), "BRW")
+    return H.harvest_results(_web_pages(spark, root), "BRW")[0]
 
 
 def raw_results_tidewater(spark: SparkSession, root: str) -> DataFrame:
     """TDW fight rows harvested from the index and results pages."""
-    return H.raw_results(_results_items(spark, root), "TDW")
+    return H.harvest_results(_web_pages(spark, root), "TDW")[0]
 
 
 def links_for_failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Index links whose results pages gave no fight rows."""
-    return H.links_for_failed_pages(_results_items(spark, root))
+    frames = []
+    for code in ("VEL", "BRW", "TDW"):
+        rows, links, _ = H.harvest_results(_web_pages(spark, root), code)
+        ok = rows.select(F.col("source_url").alias("link")).distinct()
+        frames.append(links.join(ok, "link", "left_anti").select("promotion", "link", "name"))
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
 def raw_results_by_title(spark: SparkSession, root: str) -> DataFrame:
     """Each numbered KCL event's result table, found by page title."""
-    items = H.parsed(_web_pages(spark, root), H.results_page_filter(()))
-    return H.raw_results_by_title(_t(spark, root, "event_rows"), items)
+    events = _t(spark, root, "event_rows")
+    pages = H.title_candidate_pages(_web_pages(spark, root), events)
+    return H.raw_results_by_title(events, keep(parse_pages(pages)))
 
 
 # --- analytics -----------------------------------------------------------------

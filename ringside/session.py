@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the plans in this package: adaptive execution so
 # joins switch to broadcast only when the measured shuffle output is small,
@@ -60,3 +60,11 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
+    so several later branches read it without recomputing it and a lost
+    executor never recomputes anything before this point."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
