@@ -398,3 +398,19 @@ def build_all_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Every layer written under ``<shared folder>/catalogue_build`` (replaced
     on each run); returns the catalogue read back, newest first."""
     return B.build_all(spark, root, f"{shared_dir(spark)}/catalogue_build")
+
+
+def extract_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Result tables of the VEL, BRW and TDW results pages by headline layout,
+    falling back to the h2 / "Results" h3 layout for pages the first misses."""
+    web_pages = _web_pages(spark, root)
+    index_pages = F.lit(False)
+    for code in ("VEL", "BRW", "TDW"):
+        index_pages = index_pages | F.col("url").rlike(H.index_url(code))
+    index_items = H.parsed(web_pages, index_pages)
+    links = None
+    for code in ("VEL", "BRW", "TDW"):
+        found = H.index_links(index_items, code).select(F.col("link").alias("url"))
+        links = found if links is None else links.unionByName(found)
+    pages = H.readable_pages(web_pages).join(links.distinct(), "url", "left_semi")
+    return H.extract_with_fallback(keep(parse_pages(pages)))

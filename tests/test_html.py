@@ -183,3 +183,19 @@ def test_results_by_title_falls_back_to_shorter_titles(spark):
     assert rows["KCL 6: A vs. Bé"].url == W + "KCL_6:_A_vs._Bé"
     assert [tuple(x) for x in rows["KCL 6: A vs. Bé"].rows] == [(0, ["Heavy", None])]
     assert (rows["KCL 7: none"].status, rows["KCL 7: none"].rows) == ("failed", None)
+
+
+def test_layout_fallback(spark):
+    layout_one = RESULTS_PAGE
+    # a made-up page in the second layout: h2, then a "Results" h3, then the table
+    layout_two = (
+        "<h2>Tidewater 3</h2><p>intro</p><table class='infobox'><tr><td>v</td></tr></table>"
+        "<h3>Other</h3><h3>Fight results</h3><table class='wikitable'><tr><th>W</th></tr><tr><td>Ann</td></tr></table>"
+    )
+    items = parse_pages(_pages(spark, [(W + "p1", layout_one), (W + "p2", layout_two), (W + "p3", "<h2>x</h2>")]))
+    got = H.extract_with_fallback(items).orderBy("url", "heading", "row_idx").collect()
+    p1 = {(r.layout, r.heading) for r in got if r.url == W + "p1"}
+    assert p1 == {(1, "Brasswing 7"), (1, "Brasswing 8"), (1, "Brasswing Tournament bracket")}
+    p2 = [(r.layout, r.heading, r.row_idx, r.cells) for r in got if r.url == W + "p2"]
+    assert p2 == [(2, "Tidewater 3", 0, ["W"]), (2, "Tidewater 3", 1, ["Ann"])]
+    assert not [r for r in got if r.url == W + "p3"]
