@@ -121,14 +121,19 @@ def link_rows(
     row with no pair gives one row with NULL right columns.  Output columns are
     the left's, then the right's.
 
-    The pairs are first joined to the right rows (every pair's right name
-    comes from ``right``, so each pair meets at least one row); one left outer
-    join then yields both the linked rows and the unlinked ones.
+    Written as an inner join plus the unlinked left rows (an anti-join against
+    the small pair table) rather than one left outer join: the right side is
+    the large one and its names are skewed, and adaptive execution can split
+    skewed partitions of either side of an inner join but never of the
+    non-preserved side of an outer join.
     """
     right_cols = [c for c in right.columns if c not in left.columns]
     matched = pairs.select(*left_ids, right_id).join(right, on=right_id, how="inner")
-    linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "left", null_safe)
-    return linked.select(*left.columns, *right_cols)
+    linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "inner", null_safe)
+    unmatched = unlinked(left, pairs, left_ids, null_safe).select(
+        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    )
+    return linked.select(*left.columns, *right_cols).unionByName(unmatched)
 
 
 def unlinked(left: DataFrame, pairs: DataFrame, left_ids: Sequence[str], null_safe: Sequence[str] = ()) -> DataFrame:
