@@ -414,3 +414,11 @@ def extract_with_fallback(spark: SparkSession, root: str) -> DataFrame:
         links = found if links is None else links.unionByName(found)
     pages = H.readable_pages(web_pages).join(links.distinct(), "url", "left_semi")
     return H.extract_with_fallback(keep(parse_pages(pages)))
+
+
+def learned_name_matcher(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate event/result name pairs the fixed rules miss, scored by a
+    model trained on the pairs the rules link."""
+    from ringside.plans import matcher as M
+
+    return M.learned_name_matcher(_t(spark, root, "event_rows"), _t(spark, root, "fight_rows")).scores

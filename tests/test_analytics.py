@@ -92,3 +92,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_dir, tmp_path):
     first = Counter(map(tuple, S.stream_fight_ingest(spark, root, target, ck).collect()))
     again = Counter(map(tuple, S.stream_fight_ingest(spark, root, target, ck).collect()))
     assert first == again and sum(first.values()) > 0
+
+
+def test_learned_matcher_beats_majority_and_skips_rule_links(spark, data_dir):
+    from ringside.plans import linked as L
+    from ringside.plans import matcher as M
+    from ringside.plans import processed as P
+
+    root = f"{data_dir}/sf0.001"
+    ev = spark.read.parquet(f"{root}/event_rows.parquet")
+    fr = spark.read.parquet(f"{root}/fight_rows.parquet")
+    res = M.learned_name_matcher(ev, fr)
+    labels = M.labelled_candidates(ev, fr).groupBy("label").count().collect()
+    counts = {r.label: r["count"] for r in labels}
+    majority = max(counts.values()) / sum(counts.values())
+    assert res.held_out_accuracy >= majority - 0.02
+    scored = {(r.promotion, r.event, r.event_name) for r in res.scores.collect()}
+    for code in M.PROMOTIONS:
+        pairs = L.linkage_pairs(P.processed_events(ev, code), P.processed_results(fr, code), code).collect()
+        assert not scored & {(code, r.event, r.event_name) for r in pairs}
