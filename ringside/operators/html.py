@@ -360,11 +360,27 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return spread.mapInArrow(_parse_batches, ITEM_SCHEMA)
 
 
+# 10**19: the page id (a non-negative BIGINT) fills the low 19 digits of the
+# fetch order key, the fetch time in microseconds the digits above it.
+_ID_SPAN = "cast('10000000000000000000' as decimal(38,0))"
+_FETCH_ORDER = f"""(cast(unix_date(cast(fetched_at as date)) as decimal(38,0)) * 86400000000
+  + cast(hour(fetched_at) as decimal(38,0)) * 3600000000
+  + cast(minute(fetched_at) as decimal(38,0)) * 60000000
+  + cast(extract(SECOND FROM fetched_at) * 1000000 as decimal(38,0))) * {_ID_SPAN}
+  + cast(page_id as decimal(38,0))"""
+
+
 def latest_fetch_keys(web_pages: DataFrame) -> DataFrame:
     """``(url, page_id)`` of the latest fetch of every url (greatest
-    fetched_at, then page_id).  Reads only the three narrow columns."""
-    latest = web_pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("f"))
-    return latest.select("url", F.col("f.page_id").alias("page_id"))
+    fetched_at, then page_id).  Reads only the three narrow columns.
+
+    The order (fetched_at, page_id) is packed into one DECIMAL(38,0) taken
+    from the wall-clock fields, so no time zone enters, and ``max`` of it runs
+    as a hash aggregation with a partial aggregate per task (a maximum over a
+    struct would need a sort-based aggregate).
+    """
+    latest = web_pages.groupBy("url").agg(F.max(F.expr(_FETCH_ORDER)).alias("_k"))
+    return latest.select("url", F.expr(f"cast(_k % {_ID_SPAN} as bigint)").alias("page_id"))
 
 
 def latest_fetches(web_pages: DataFrame) -> DataFrame:
