@@ -219,8 +219,8 @@ def links_for_failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Index links whose results pages gave no fight rows."""
     frames = []
     for code in ("VEL", "BRW", "TDW"):
-        rows, links, _ = H.harvest_results(_web_pages(spark, root), code)
-        ok = rows.select(F.col("source_url").alias("link")).distinct()
+        _, links, items = H.harvest_results(_web_pages(spark, root), code)
+        ok = H.pages_with_result_tables(items, H.RESULT_HEADINGS[code]).select(F.col("url").alias("link"))
         frames.append(links.join(ok, "link", "left_anti").select("promotion", "link", "name"))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 

@@ -199,3 +199,14 @@ def test_layout_fallback(spark):
     p2 = [(r.layout, r.heading, r.row_idx, r.cells) for r in got if r.url == W + "p2"]
     assert p2 == [(2, "Tidewater 3", 0, ["W"]), (2, "Tidewater 3", 1, ["Ann"])]
     assert not [r for r in got if r.url == W + "p3"]
+
+
+def test_a_page_with_an_empty_result_table_has_not_failed(spark):
+    empty_table = (
+        "<h2><span class='mw-headline'>Brasswing 5</span></h2>"
+        "<table class='toccolours'><tr><th>Main card</th></tr><tr><th>Weight class</th></tr></table>"
+    )
+    index = INDEX_PAGE.replace("BRW_results_2", "BRW_results_1")
+    items = parse_pages(_pages(spark, [(W + "List_of_BRW_events/1/index", index), (W + "BRW_results_1", empty_table)]))
+    assert H.links_for_failed_pages(items, ("BRW",)).count() == 0
+    assert H.raw_results(items, "BRW").count() == 0
