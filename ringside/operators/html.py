@@ -345,17 +345,22 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pylist([{k: r.get(k) for k in _FIELDS} for r in out], schema=arrow_schema)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, pages_per_task: int = 1024) -> DataFrame:
     """``pages(url, html)`` -> one record per heading, table and table row.
 
-    Only ``url`` and ``html`` cross into Python.  Filter ``pages`` to the pages a job needs
-    before calling, since Catalyst cannot push filters through Python.
+    Only ``url`` and ``html`` cross into Python.  Filter ``pages`` to the
+    pages a job needs before calling, since Catalyst cannot push filters
+    through Python.
+
+    Parsing is the costly step, so the pages are first spread by url over
+    about one task per ``pages_per_task`` pages (at least one per core).  The
+    page count is taken on the narrow columns only (the scan prunes the html),
+    so the number of tasks follows the volume of pages, and adaptive execution
+    cannot pack a small page table into a single Python task.
     """
     spark = pages.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    # Parsing is the costly step, so pages are spread by url over a fixed
-    # number of tasks first; adaptive execution would otherwise pack a small
-    # page table into a single Python task.
+    count = pages.select("url").count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-count // pages_per_task), 1)
     spread = pages.select("url", "html").repartition(parts, "url")
     return spread.mapInArrow(_parse_batches, ITEM_SCHEMA)
 
