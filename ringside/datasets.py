@@ -218,9 +218,10 @@ def raw_results_tidewater(spark: SparkSession, root: str) -> DataFrame:
 def links_for_failed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Index links whose results pages gave no fight rows."""
     frames = []
-    for code in ("VEL", "BRW", "TDW"):
-        _, links, items = H.harvest_results(_web_pages(spark, root), code)
-        ok = H.pages_with_result_tables(items, H.RESULT_HEADINGS[code]).select(F.col("url").alias("link"))
+    harvests, items = H.harvest_results_of(_web_pages(spark, root))
+    for code, (_, links) in harvests.items():
+        pages = items.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+        ok = H.pages_with_result_tables(pages, H.RESULT_HEADINGS[code]).select(F.col("url").alias("link"))
         frames.append(links.join(ok, "link", "left_anti").select("promotion", "link", "name"))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
@@ -422,3 +423,42 @@ def learned_name_matcher(spark: SparkSession, root: str) -> DataFrame:
     from ringside.plans import matcher as M
 
     return M.learned_name_matcher(_t(spark, root, "event_rows"), _t(spark, root, "fight_rows")).scores
+
+
+def harvest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every page or event the harvests could not use, with the job and the
+    reason: event-list pages without their events table, linked results pages
+    that are missing or give no fights, and numbered KCL events whose results
+    page no title finds.  The review and retry list for the next fetch."""
+    web_pages = _web_pages(spark, root)
+    frames = [
+        H.pages_lacking_table(_event_list_items(spark, root, H.EVENT_LIST_CODES)).select(
+            F.lit("raw_event_lists").alias("job"),
+            F.regexp_extract("url", r"/List_of_([A-Z]+)_events/", 1).alias("promotion"),
+            "url",
+            "reason",
+        )
+    ]
+    harvests, items = H.harvest_results_of(web_pages)
+    for code, name in (("VEL", "velmora"), ("BRW", "brasswing"), ("TDW", "tidewater")):
+        rows, links = harvests[code]
+        pages = items.join(links.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+        frames.append(
+            H.results_quarantine(pages, links, rows).select(
+                F.lit(f"raw_results_{name}").alias("job"), "promotion", F.col("link").alias("url"), "reason"
+            )
+        )
+    events = _t(spark, root, "event_rows")
+    by_title = H.raw_results_by_title(events, keep(parse_pages(H.title_candidate_pages(web_pages, events))))
+    frames.append(
+        by_title.filter(F.col("status") == "failed").select(
+            F.lit("raw_results_by_title").alias("job"),
+            F.lit("KCL").alias("promotion"),
+            "url",
+            F.concat(F.lit("no results page for "), F.col("event")).alias("reason"),
+        )
+    )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -111,3 +111,15 @@ def test_learned_matcher_beats_majority_and_skips_rule_links(spark, data_dir):
     for code in M.PROMOTIONS:
         pairs = L.linkage_pairs(P.processed_events(ev, code), P.processed_results(fr, code), code).collect()
         assert not scored & {(code, r.event, r.event_name) for r in pairs}
+
+
+def test_harvest_quarantine_lists_only_unusable_inputs(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    q = D.harvest_quarantine(spark, root).collect()
+    assert {r.job for r in q} <= {
+        "raw_event_lists", "raw_results_velmora", "raw_results_brasswing", "raw_results_tidewater", "raw_results_by_title",
+    }
+    harvested = {r.source_url for r in D.raw_results_velmora(spark, root).select("source_url").distinct().collect()}
+    assert not harvested & {r.url for r in q if r.job == "raw_results_velmora"}
+    failed = {r.event for r in D.raw_results_by_title(spark, root).filter("status = 'failed'").collect()}
+    assert len([r for r in q if r.job == "raw_results_by_title"]) == len(failed)
