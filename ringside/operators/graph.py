@@ -1,18 +1,16 @@
 """Connected components of an undirected graph held as an edge table.
 
-Min-label propagation with pointer jumping.  Every node starts with its own id
-as label.  Each round (1) a node takes the smallest label among itself and its
-neighbours, then (2) takes the label of the node its label names, if smaller.
-Step 1 moves the minimum one hop per round; step 2 halves the remaining
-distance along chains of labels, so long paths converge in a few rounds
-rather than one round per hop.  Labels are always ids of nodes in the same
-component, and the fixed point gives every node its component's smallest id.
-
-A round is two joins and one grouped minimum, spread by node id across the
-cluster; nothing is collected.  The label table is checkpointed every round to
-the session's shared checkpoint folder, which keeps the lineage (and the
-recovery cost after a lost executor) to one round.  Rounds stop when no label
-changes; the count of changed labels is the only value brought back.
+The graph is contracted until no edge is left.  In each round every node joins
+the first node among itself and its neighbours, edges are redrawn between the
+joined nodes, and what became one node or one edge is merged.  "First" goes by
+id in one round, which collapses stars at once, and by a hash of the id in the
+next, which halves long chains, so the number of rounds grows with the logarithm
+of the graph's size and there is no limit on it.  The rounds' steps are then
+followed from the last to the first.
+
+Every round writes its tables to the shared folder.  Joins therefore read plain
+tables on both sides, and adaptive execution can split the partition of a node
+that has a large part of all edges.
 """
 
 from __future__ import annotations
@@ -20,43 +18,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.session import shared_dir
+from ringside.session import stored
+
+
+def joined_nodes(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` -> ``node, component`` for every node on an edge between
+    two nodes; ``component`` is the smallest node that can be reached."""
+    edges = stored(edges.filter(F.col("src") != F.col("dst")).select("src", "dst"), "edges")
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        by_hash = len(steps) % 2 == 1
+
+        def place(node):
+            return F.struct((F.xxhash64(node, F.lit(len(steps))) if by_hash else F.lit(0)).alias("order"), node.alias("id"))
+
+        src, dst = F.col("src"), F.col("dst")
+        first = F.least(place(src), place(dst))
+        near = edges.select(src.alias("node"), first.alias("first")).unionByName(
+            edges.select(dst.alias("node"), first.alias("first"))
+        )
+        step = stored(near.groupBy("node").agg(F.min("first").getField("id").alias("next")), "joined")
+        steps.append(step)
+        edges = stored(
+            edges.join(step.select(F.col("node").alias("src"), F.col("next").alias("a")), "src")
+            .join(step.select(F.col("node").alias("dst"), F.col("next").alias("b")), "dst")
+            .filter("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct(),
+            "edges",
+        )
+    if not steps:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    ends = steps.pop()
+    while steps:
+        further = ends.select(F.col("node").alias("next"), F.col("next").alias("end"))
+        ends = stored(
+            steps.pop().join(further, "next", "left").select("node", F.coalesce("end", "next").alias("next")), "joined"
+        )
+    smallest = ends.groupBy("next").agg(F.min("node").alias("component"))
+    return ends.join(smallest, "next").select("node", "component")
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: list[str] | None = None, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, group: list[str] | None = None) -> DataFrame:
     """``nodes(group..., node)`` and ``edges(group..., src, dst)`` ->
     ``(group..., node, component, size)`` where component is the smallest node
     id reachable from the node within its group."""
     group = list(group or [])
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    both = (
-        edges.select(*group, "src", "dst")
-        .unionByName(edges.select(*group, F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .filter(F.col("src") != F.col("dst"))
+
+    def key(name: str):
+        return F.struct(*group, F.col(name).alias("node"))
+
+    joined = joined_nodes(edges.select(key("src").alias("src"), key("dst").alias("dst")))
+    labels = (
+        nodes.select(key("node").alias("node"))
         .distinct()
-        .checkpoint()
+        .join(joined, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
     )
-    labels = nodes.select(*group, "node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), on=[*group, "src"], how="inner").select(
-            *group, F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
-        )
-        own = labels.select(*group, "node", "label", F.col("label").alias("old"))
-        spread = own.unionByName(offered).groupBy(*group, "node").agg(
-            F.min("label").alias("label"), F.min("old").alias("old")
-        )
-        target = spread.select(*group, F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = spread.join(target, on=[*group, "label"], how="left").select(
-            *group, "node", F.least(F.col("label"), F.coalesce("jump", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.filter(F.col("label") != F.col("old")).count()
-        labels = jumped.select(*group, "node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy(*group, "label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, on=[*group, "label"], how="inner").select(
-        *group, "node", F.col("label").alias("component"), "size"
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(
+        *[F.col(f"node.{name}") for name in group], "node.node", F.col("component.node").alias("component"), "size"
     )

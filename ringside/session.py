@@ -68,3 +68,12 @@ def keep(df: DataFrame) -> DataFrame:
     executor never recomputes anything before this point."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it
+    back.  Unlike a checkpoint, the table has a known size and no partitioning,
+    so later joins can be planned by size and split where a key is hot."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
