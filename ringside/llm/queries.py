@@ -9,7 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.llm import toxicity
+from ringside.llm import secrets, toxicity
+from ringside.llm.decontamination import find_leaks
+from ringside.llm.near_duplicates import near_duplicates
 from ringside.llm.packing import pack_documents
 from ringside.llm.sharding import shard_by_bytes
 from ringside.sources.tables import read_table
@@ -54,3 +56,41 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, by runs of four words."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, similarity=0.8)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document.
+
+    The character models learn from values that the patterns find in the
+    documents and from their long ordinary words.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratios = secrets.train(secrets.labelled_samples(documents))
+    names = F.array(*map(F.lit, [*secrets.PATTERNS, "random"]))
+
+    def places(spans):
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] < len(secrets.PATTERNS))
+    return secrets.find_secrets(documents, ratios).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{name}") for kind, name in enumerate(secrets.PATTERNS)],
+        F.sha2(places(fixed), 256).alias("base_sha256"),
+        places("secrets").alias("spans"),
+    )
