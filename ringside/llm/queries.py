@@ -9,8 +9,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.llm import secrets, toxicity
+from ringside.llm import fingerprints, passages, secrets, toxicity
 from ringside.llm.decontamination import find_leaks
+from ringside.llm.main_text import extract_main_text
 from ringside.llm.near_duplicates import near_duplicates
 from ringside.llm.packing import pack_documents
 from ringside.llm.sharding import shard_by_bytes
@@ -94,3 +95,39 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(fixed), 256).alias("base_sha256"),
         places("secrets").alias("spans"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside those of two other texts: the document
+    with its second half replaced by the start of the next one, and the next one."""
+    text = F.coalesce("text", F.lit("")).alias("text")
+    documents = read_table(spark, folder, "documents").select("doc_id", text)
+    bits = fingerprints.lexicon(documents)
+    hashed = documents.withColumn("hashes", fingerprints.fingerprint(F.col("text"), bits))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    return (
+        fingerprints.with_next(hashed, ["text", "hashes"])
+        .select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "hashes", "next_hashes")
+        .withColumn("edited_hashes", fingerprints.fingerprint(F.col("edited"), bits))
+        .select(
+            "doc_id",
+            "n_chars",
+            F.sha2("edited", 256).alias("edited_sha256"),
+            fingerprints.as_text(F.col("hashes")).alias("fingerprint"),
+            fingerprints.as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
+            fingerprints.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+            fingerprints.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
+        )
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with others, and which copies to remove."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,7 +118,7 @@ def train(samples: DataFrame) -> list[float]:
 
 def log_ratio(value: Column, ratios: list[float]) -> Column:
     """Sum of the ratios over the value's pairs of characters."""
-    table = F.split(F.lit(",".join(f"{ratio:.2f}" for ratio in ratios)), ",").cast("array<double>")
+    table = F.lit(np.array(ratios, float))
     start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
 
     def add(before: Column, code: Column) -> Column:
