@@ -11,6 +11,8 @@ so the same plans can run on tables that come from anywhere else.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -396,9 +398,9 @@ def stream_page_harvest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_all_datasets(spark: SparkSession, root: str) -> DataFrame:
-    """Every layer written under ``<shared folder>/catalogue_build`` (replaced
-    on each run); returns the catalogue read back, newest first."""
-    return B.build_all(spark, root, f"{shared_dir(spark)}/catalogue_build")
+    """Every layer written under the shared folder, in a folder for each input
+    (replaced on each run); returns the catalogue read back, newest first."""
+    return B.build_all(spark, root, f"{shared_dir(spark)}/catalogue_build-{zlib.crc32(root.encode()):08x}")
 
 
 def extract_with_fallback(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,7 @@ def clock_seconds(c: str | Column) -> Column:
     parts = F.split(_col(c), r"[:.]")
     first = F.try_element_at(parts, F.lit(1)).try_cast("int")
     second = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    return (first * 60 + second).cast("double")
+    return first.cast("double") * 60 + second
 
 
 def split_location(c: str | Column) -> tuple[Column, Column, Column]:
@@ -81,8 +81,7 @@ def split_location(c: str | Column) -> tuple[Column, Column, Column]:
     parts = F.split(_col(c), ",")
     three = F.size(parts) == 3
     city = F.when(three, F.element_at(parts, 1))
-    state = F.element_at(parts, 1)
-    state = F.when(three, F.element_at(parts, 2)).otherwise(state)
+    state = F.element_at(parts, F.when(three, 2).otherwise(1))
     country = F.regexp_replace(F.element_at(parts, -1), "[^a-zA-Z0-9 ]", "")
     return city, state, country
 

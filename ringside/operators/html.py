@@ -40,9 +40,10 @@ from pyspark.sql import types as T
 # package does not have to be installed on the cluster's Python workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest row or column span honoured; larger values are clamped so a broken
-# attribute cannot blow one row up into millions of cells.
-MAX_SPAN = 1000
+# HTML itself limits a column span to 1,000 columns.  A row span only reaches as
+# far as the table has rows, so it needs no limit.
+MAX_COLSPAN = 1000
+TO_THE_END = 2**31 - 1
 
 CELL_TYPE = T.StructType(
     [
@@ -80,10 +81,18 @@ _HEADINGS = {"h1": 1, "h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}
 
 def _span(value: str | None) -> int:
     try:
-        n = int(str(value).strip())
+        return max(int(str(value).strip()), 0)
     except (TypeError, ValueError):
         return 1
-    return min(max(n, 1), MAX_SPAN)
+
+
+def _rowspan(value: str | None) -> int:
+    """Rows that a cell covers; 0 stands for all that are left."""
+    return min(_span(value) or TO_THE_END, TO_THE_END)
+
+
+def _colspan(value: str | None) -> int:
+    return min(max(_span(value), 1), MAX_COLSPAN)
 
 
 def expand_spans(rows: list[list[dict]]) -> list[list[str | None]]:
@@ -241,7 +250,7 @@ class _PageParser(HTMLParser):
             self._cell_close(table)
             if table.get("row") is None:
                 table["row"] = {"pos": self.pos, "cells": []}
-            table["cell"] = {"tag": tag, "rowspan": _span(a.get("rowspan")), "colspan": _span(a.get("colspan")),
+            table["cell"] = {"tag": tag, "rowspan": _rowspan(a.get("rowspan")), "colspan": _colspan(a.get("colspan")),
                              "classes": classes, "href": None, "anchor_text": None, "span_text": None,
                              "_sink": self._open_sink(), "_a": None, "_s": None}
         elif tag == "a":
@@ -345,24 +354,22 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pylist([{k: r.get(k) for k in _FIELDS} for r in out], schema=arrow_schema)
 
 
-def parse_pages(pages: DataFrame, pages_per_task: int = 1024) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
     """``pages(url, html)`` -> one record per heading, table and table row.
 
     Only ``url`` and ``html`` cross into Python.  Filter ``pages`` to the
     pages a job needs before calling, since Catalyst cannot push filters
     through Python.
 
-    Parsing is the costly step, so the pages are first spread by url over
-    about one task per ``pages_per_task`` pages (at least one per core).  The
-    page count is taken on the narrow columns only (the scan prunes the html),
-    so the number of tasks follows the volume of pages, and adaptive execution
-    cannot pack a small page table into a single Python task.
+    Pages are parsed where they are read.  Only when they come from fewer files
+    than there are cores are they dealt out first, so that a small table's few
+    files don't leave the parsing, the costly step, to a few tasks.
     """
-    spark = pages.sparkSession
-    count = pages.select("url").count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-count // pages_per_task), 1)
-    spread = pages.select("url", "html").repartition(parts, "url")
-    return spread.mapInArrow(_parse_batches, ITEM_SCHEMA)
+    narrow = pages.select("url", "html")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if len(narrow.inputFiles()) < cores:
+        narrow = narrow.repartition(cores, "url")
+    return narrow.mapInArrow(_parse_batches, ITEM_SCHEMA)
 
 
 # 10**19: the page id (a non-negative BIGINT) fills the low 19 digits of the

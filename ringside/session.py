@@ -8,6 +8,7 @@ configuration always wins.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -36,13 +37,16 @@ def tune(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session has none
-    (a local test session) is a fresh temporary folder created and set.
+    It is read from ``spark.checkpoint.dir``.  Only a local session that has none
+    gets a fresh temporary folder; on a cluster the setting is required, since
+    executors don't see the driver's own folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ringside-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
