@@ -33,6 +33,7 @@ FIRST, CODES = 43, 80
 MARGIN = 10.0
 #: Runs of fewer distinct characters, such as rules of dashes, are no keys.
 FEWEST_DISTINCT = 8
+PRIOR = 5.0
 #: Samples of either label that the models are trained from, at most.
 MAX_SAMPLES = 20_000
 
@@ -100,19 +101,25 @@ def train(samples: DataFrame) -> list[float]:
     """For each pair of characters, the log-likelihood ratio of the second after
     the first, random against ordinary.  ``samples`` has ``value, secret``.
 
-    Pairs never seen count half.  Without samples of both labels all ratios are
+    The character's own frequency counts as PRIOR more pairs.  Without samples of both labels all ratios are
     close to 0 and no run is a secret.
     """
     codes = samples.select("secret", _codes(F.col("value")).alias("codes"))
     pairs = F.transform(F.sequence(F.lit(2), F.size("codes")), lambda i: F.struct(F.get("codes", i - 2).alias("a"), F.get("codes", i - 1).alias("b")))
     counts = codes.filter(F.size("codes") > 1).select("secret", F.inline(pairs)).groupBy("secret", "a", "b").count()
-    seen, after = defaultdict(int), defaultdict(int)
+    seen, after, single = defaultdict(int), defaultdict(int), defaultdict(int)
     for secret, a, b, n in counts.filter(f"a between 0 and {CODES - 1} and b between 0 and {CODES - 1}").collect():
         seen[secret, a, b] = n
         after[secret, a] += n
+        single[secret, b] += n
     if not all(any(key[0] == secret for key in seen) for secret in (True, False)):
         return [0.0] * (CODES * CODES)
-    chance = lambda secret, a, b: (seen[secret, a, b] + 0.5) / (after[secret, a] + 0.5 * CODES)
+    total = {secret: sum(single[secret, b] for b in range(CODES)) for secret in (True, False)}
+
+    def chance(secret: bool, a: int, b: int) -> float:
+        alone = (single[secret, b] + 0.5) / (total[secret] + 0.5 * CODES)
+        return (seen[secret, a, b] + PRIOR * alone) / (after[secret, a] + PRIOR)
+
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(CODES) for b in range(CODES)]
 
 
