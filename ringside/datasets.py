@@ -2,8 +2,9 @@
 
 Every function here takes a ``SparkSession`` and the folder holding the raw
 tables (``web_pages.parquet``, ``event_rows.parquet``, ...) and returns one
-lazy DataFrame.  Nothing is collected or written; :mod:`ringside.plans.build`
-writes the layers, and callers may ``.write`` any single dataset themselves.
+DataFrame.  Those that parse pages, iterate, fit a model or run a stream start jobs
+and keep intermediate tables when called; the others run only when read.
+:mod:`ringside.plans.build` writes the layers.
 
 The functions only wire raw tables into the plans in :mod:`ringside.plans`,
 so the same plans can run on tables that come from anywhere else.
