@@ -1,12 +1,15 @@
 """Find passages that several documents share, by MinHash banding of paragraphs.
 
-Passages are often set into other text, so a paragraph here is a sentence of at
-least eight words: whatever stands around a passage, its inner sentences stay
-whole.  A paragraph is the set of its runs of five words.  Sets that agree on a
-band of MinHash values are joined and compared exactly; links between them give
-classes of paragraphs.  Paragraphs of one class in different documents are
-repeats.  Repeats that follow each other make up a passage, and long enough
-passages are reported.  The document with the smallest id keeps its copy.
+Passages are often set into the middle of other text, so lines and sentence ends
+can't be relied on.  A paragraph here is a short stretch of words that the words
+themselves delimit: it starts where a run of five words has the least hash of all
+runs near it.  Whatever stands around a passage, its inner paragraphs are the same.
+
+A paragraph is the set of its runs of five words.  Sets that agree on a band of
+MinHash values are joined and compared exactly; links between them give classes of
+paragraphs.  Paragraphs of one class in different documents are repeats.  Repeats
+that follow each other make up a passage, and long enough passages are reported.
+The document with the smallest id keeps its copy.
 """
 
 from __future__ import annotations
@@ -23,10 +26,14 @@ from ringside.operators.graph import joined_nodes
 from ringside.session import stored
 
 RUN = 5
-LEAST_WORDS = 8
+#: A paragraph starts at the least of the runs up to so many words away, so it has at
+#: least RUN words and nine on average; 50 words hold two whole ones nearly always.
+REACH = 4
+#: Texts that repeat a few words have no least run; they are cut at equal steps.
+LONGEST, STEP_WORDS = 48, 16
 #: Four bands of two values miss one of 60 pairs of similarity 0.8, and none of 1.
 BANDS, ROWS = 4, 2
-#: Short sentences between two repeats belong to the passage, up to so many words.
+#: Other words between two repeats belong to the passage, up to so many.
 GAP = 16
 SEEDS = scrambled(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
@@ -41,25 +48,33 @@ class BareWordHashes(WordHashes):
         return value
 
 
+def starts_of(runs: np.ndarray) -> np.ndarray:
+    """The first words of the paragraphs of a text with these runs."""
+    padded = np.pad(runs, REACH, constant_values=np.uint64(2**64 - 1))
+    least = np.lib.stride_tricks.sliding_window_view(padded, REACH).min(axis=1)
+    starts = np.flatnonzero((runs < least[: len(runs)]) & (runs <= least[REACH + 1 :]))
+    starts = np.union1d(starts, [0])
+    ends = np.append(starts[1:], len(runs))
+    steps = [np.arange(starts[i], ends[i] - STEP_WORDS, STEP_WORDS) for i in np.flatnonzero(ends - starts > LONGEST)]
+    return np.unique(np.concatenate([starts, *steps]))
+
+
 def paragraphs(text: str | None, hashes: dict) -> tuple[np.ndarray, ...]:
-    """A sentence ends at a word with a full stop near its end, whatever marks follow.
-
-    Returns first word, end, set id, bands and runs' ends of each paragraph, and all runs."""
-    found = (text or "").encode("utf-8", "replace").lower().replace(b"\n", b".\n").split()
-    ends = [i for i, word in enumerate(found, 1) if b"." in word[-5:] or word[-1:] in b"!?"]
-    if not ends or ends[-1] != len(found):
-        ends.append(len(found))
-    end = np.array(ends)
-    first = np.append(0, end[:-1])
-    long = end - first >= LEAST_WORDS
-    first, end = first[long], end[long]
-    if not len(first):
-        return first, end, np.empty(0, np.uint64), np.empty((0, BANDS), np.uint64), np.empty(0, np.uint64)
+    """First word, end, set id, bands of each paragraph, and all runs of the text."""
+    found = (text or "").encode("utf-8", "replace").lower().split()
+    if len(found) < RUN:
+        none = np.empty(0, np.int64)
+        return none, none, np.empty(0, np.uint64), np.empty((0, BANDS), np.uint64), np.empty(0, np.uint64)
     h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
     runs = np.zeros(len(h) - RUN + 1, np.uint64)
     for i in range(RUN):
         runs = runs * STEP + h[i : i + len(runs)]
-    runs = np.append(scrambled(runs), np.uint64(0))
+    runs = scrambled(runs)
+    first = starts_of(runs)
+    end = np.append(first[1:], len(found))
+    long = end - first >= RUN
+    first, end = first[long], end[long]
+    runs = np.append(runs, np.uint64(0))
     cuts = np.stack([first, end - RUN + 1], axis=1).ravel()
     ids = scrambled(np.add.reduceat(runs * runs + runs, cuts)[::2] + (end - first).astype(np.uint64))
     bands = np.zeros((len(first), BANDS), np.uint64)
@@ -69,14 +84,17 @@ def paragraphs(text: str | None, hashes: dict) -> tuple[np.ndarray, ...]:
     return first, end, ids, bands, runs
 
 
-def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words: int = 18) -> DataFrame:
+def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
     """``documents(doc_id, text)`` -> ``doc_id, first_word, end_word, first_doc_id,
-    removed``, a row for each passage of at least ``min_words`` words that another
-    document has too.
+    removed``, a row for each passage that another document has too.
+
+    A passage is reported if its whole paragraphs span at least ``min_words`` words.
+    Up to a paragraph at either end of what is shared isn't counted, so the default
+    finds shared runs of 50 words.
 
     Words are parted by white space and counted from 0.  ``first_doc_id`` is the
     smallest id that has part of the passage; ``removed`` says that it isn't this
-    document.  Texts that are NULL, empty or without long sentences have none.
+    document.  Texts that are NULL, empty or of fewer words have none.
     Rows with one id are one document; rows without an id are left out, since no
     passage could be named by it.
     """

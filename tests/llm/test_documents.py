@@ -174,14 +174,25 @@ def test_fingerprint_index_misses_nothing_within_the_radius():
         assert index.within_radius(print_).tolist() == [j for j, d in enumerate(distance) if d <= decontamination.RADIUS]
 
 
-def test_shared_passages_are_found_in_other_text(spark):
-    shared = sentence_text(5, 6)
-    texts = [f"{' '.join(words(20, 30))} {shared} {sentence_text(6, 5)}", f"{sentence_text(7, 4)} {shared}", sentence_text(8, 9), None, ""]
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+def test_shared_passages_are_found_wherever_they_start(spark):
+    # Each passage of 50 words without marks is set into the middle of two other texts.
+    texts, places = [], {}
+    for i in range(40):
+        for copy in range(2):
+            before = words(1000 + 2 * i + copy, 7 + i + 11 * copy)
+            places[len(texts)] = len(before)
+            texts.append(" ".join([*before, *words(i, 50), *words(2000 + 2 * i + copy, 30)]))
+    clean = [sentence_text(3000 + i, 9) for i in range(20)]
+    # The last texts repeat one word, from different places on.
+    odd = [None, "", "one two three", "of " * 300, "start " + "of " * 200]
+    df = spark.createDataFrame(list(enumerate(texts + clean + odd)), "doc_id long, text string")
     found = {r.doc_id: r for r in passages.repeated_passages(df).collect()}
-    assert set(found) == {0, 1} and found[1].removed and not found[0].removed
-    # In the first text the passage's first sentence runs on from the words before it.
-    assert (found[1].first_word, found[1].end_word) == (60, 120)
+    first_odd = len(texts) + len(clean)
+    assert set(found) == {*places, first_odd + 3, first_odd + 4}
+    for doc_id, start in places.items():
+        row = found[doc_id]
+        assert start <= row.first_word and row.end_word <= start + 50
+        assert row.first_doc_id == doc_id - doc_id % 2 and row.removed == bool(doc_id % 2)
 
 
 def test_toxicity_ranks_held_out_texts(spark):
