@@ -35,6 +35,8 @@ LONGEST, STEP_WORDS = 48, 16
 BANDS, ROWS = 4, 2
 #: Other words between two repeats belong to the passage, up to so many.
 GAP = 16
+WORDS_AT_ONCE = 100_000
+NO_RUN = np.uint64(2**64 - 1)
 SEEDS = scrambled(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
 
@@ -48,40 +50,62 @@ class BareWordHashes(WordHashes):
         return value
 
 
-def starts_of(runs: np.ndarray) -> np.ndarray:
-    """The first words of the paragraphs of a text with these runs."""
-    padded = np.pad(runs, REACH, constant_values=np.uint64(2**64 - 1))
+def paragraph_cuts(runs: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The first words of all paragraphs of texts set one after another, and the end.
+
+    ``runs`` has a run for each word.  Those that reach into the next text have the
+    highest value; they keep texts from having a say in each other's cuts.
+    """
+    padded = np.pad(runs, REACH, constant_values=NO_RUN)
     least = np.lib.stride_tricks.sliding_window_view(padded, REACH).min(axis=1)
-    starts = np.flatnonzero((runs < least[: len(runs)]) & (runs <= least[REACH + 1 :]))
-    starts = np.union1d(starts, [0])
-    ends = np.append(starts[1:], len(runs))
-    steps = [np.arange(starts[i], ends[i] - STEP_WORDS, STEP_WORDS) for i in np.flatnonzero(ends - starts > LONGEST)]
-    return np.unique(np.concatenate([starts, *steps]))
-
-
-def paragraphs(text: str | None, hashes: dict) -> tuple[np.ndarray, ...]:
-    """First word, end, set id, bands of each paragraph, and all runs of the text."""
-    found = (text or "").encode("utf-8", "replace").lower().split()
-    if len(found) < RUN:
-        none = np.empty(0, np.int64)
-        return none, none, np.empty(0, np.uint64), np.empty((0, BANDS), np.uint64), np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    runs = np.zeros(len(h) - RUN + 1, np.uint64)
+    cuts = np.flatnonzero((runs < least[: len(runs)]) & (runs <= least[REACH + 1 :]))
+    cuts = np.union1d(cuts, np.append(text_starts, len(runs)))
+    long = np.flatnonzero(np.diff(cuts) > LONGEST)
+    steps = [np.arange(cuts[i], cuts[i + 1] - STEP_WORDS, STEP_WORDS) for i in long]
+    return np.unique(np.concatenate([cuts, *steps]))
+
+
+def paragraphs(doc_ids: list[int], texts: list[list[bytes]], hashes: dict) -> pa.RecordBatch:
+    """The paragraphs of some texts, given as words, with their sets and bands."""
+    sizes = np.array([len(words) for words in texts])
+    ends = np.cumsum(sizes)
+    h = np.fromiter((hashes[word] for words in texts for word in words), np.uint64, ends[-1])
+    padded, runs = np.append(h, np.zeros(RUN, np.uint64)), np.zeros(len(h), np.uint64)
     for i in range(RUN):
-        runs = runs * STEP + h[i : i + len(runs)]
+        runs = runs * STEP + padded[i : i + len(h)]
     runs = scrambled(runs)
-    first = starts_of(runs)
-    end = np.append(first[1:], len(found))
+    text_of = np.repeat(np.arange(len(texts)), sizes)
+    runs[np.arange(len(h)) > ends[text_of] - RUN] = NO_RUN
+    cuts = paragraph_cuts(runs, ends - sizes)
+    first, end = cuts[:-1], cuts[1:]
     long = end - first >= RUN
     first, end = first[long], end[long]
-    runs = np.append(runs, np.uint64(0))
-    cuts = np.stack([first, end - RUN + 1], axis=1).ravel()
-    ids = scrambled(np.add.reduceat(runs * runs + runs, cuts)[::2] + (end - first).astype(np.uint64))
-    bands = np.zeros((len(first), BANDS), np.uint64)
-    for i in range(BANDS * ROWS):
-        least = np.minimum.reduceat(scrambled(runs ^ SEEDS[i]), cuts)[::2]
-        bands[:, i // ROWS] = scrambled(bands[:, i // ROWS] * STEP + least + np.uint64(i))
-    return first, end, ids, bands, runs
+    n_runs = end - first - RUN + 1
+    # The runs inside the paragraphs, one paragraph after another.
+    offsets = np.append(0, np.cumsum(n_runs))
+    inner = runs[np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], n_runs)]
+    ids, bands = np.empty(0, np.uint64), np.zeros((len(first), BANDS), np.uint64)
+    if len(first):
+        ids = scrambled(np.add.reduceat(inner * inner + inner, offsets[:-1]) + n_runs.astype(np.uint64))
+        for i in range(BANDS * ROWS):
+            least = np.minimum.reduceat(scrambled(inner ^ SEEDS[i]), offsets[:-1])
+            bands[:, i // ROWS] = scrambled(bands[:, i // ROWS] * STEP + least + np.uint64(i))
+    place, each = text_of[first], np.arange(len(first) + 1)
+    columns = {
+        "doc_id": pa.array(np.array(doc_ids, np.int64)[place]),
+        "first_word": pa.array((first - (ends - sizes)[place]).astype(np.int32)),
+        "end_word": pa.array((end - (ends - sizes)[place]).astype(np.int32)),
+        "set_id": _binary(ids, 8 * each),
+        "bands": pa.ListArray.from_arrays(pa.array((BANDS * each).astype(np.int32)), pa.array(bands.view(np.int64).ravel())),
+        "runs": _binary((inner >> np.uint64(32)).astype("<u4"), 4 * offsets),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Binary values that follow each other in ``values``, cut at byte ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
@@ -102,9 +126,18 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = BareWordHashes()
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                yield _found(part["doc_id"].to_pylist(), part["text"].to_pylist(), hashes)
+            doc_ids, texts, total = [], [], 0
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                words = (text or "").encode("utf-8", "replace").lower().split()
+                if len(words) >= RUN:
+                    doc_ids.append(doc_id)
+                    texts.append(words)
+                    total += len(words)
+                if total > WORDS_AT_ONCE:
+                    yield paragraphs(doc_ids, texts, hashes)
+                    doc_ids, texts, total = [], [], 0
+            if texts:
+                yield paragraphs(doc_ids, texts, hashes)
 
     pieces = stored(
         documents.filter("doc_id is not null")
@@ -142,21 +175,6 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     )
 
 
-def _found(doc_ids: list[int], texts: list[str | None], hashes: dict) -> pa.RecordBatch:
-    columns: list[list] = [[] for _ in range(6)]
-    for doc_id, text in zip(doc_ids, texts):
-        first, end, ids, bands, runs = paragraphs(text, hashes)
-        columns[0].extend([doc_id] * len(first))
-        columns[1].extend(first.tolist())
-        columns[2].extend(end.tolist())
-        columns[3].extend(x.tobytes() for x in ids)
-        columns[4].extend(bands.view(np.int64).tolist())
-        columns[5].extend((runs[a : b - RUN + 1] >> np.uint64(32)).astype("<u4").tobytes() for a, b in zip(first, end))
-    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.binary())
-    names = ["doc_id", "first_word", "end_word", "set_id", "bands", "runs"]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-
 def _links(pieces: DataFrame, similarity: float) -> DataFrame:
     """Links between different paragraphs that share a band and are similar enough."""
     banded = pieces.select("set_id", F.explode("bands").alias("band"))
