@@ -153,8 +153,9 @@ def link_promotion(events: DataFrame, fights: DataFrame, promotion: str) -> Data
 
 
 def newest_first(df: DataFrame) -> DataFrame:
-    """Order by date, newest first, NULL dates last."""
-    return df.orderBy(F.col("date").desc_nulls_last())
+    """Order by date, newest first, NULL dates last.  Rows of one date, or without
+    one, are ordered by event, so they can be spread over several tasks."""
+    return df.orderBy(F.col("date").desc_nulls_last(), "event")
 
 
 def linked_promotion(event_rows: DataFrame, fight_rows: DataFrame, promotion: str) -> DataFrame:
