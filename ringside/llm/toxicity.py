@@ -45,6 +45,8 @@ MAX_LABELLED = 200_000
 #: One word counts for at most e to this power.
 MOST = 12.0
 CACHED_WORDS = 500_000
+#: Slope and offset of a curve that is 0 for all texts.
+NOTHING_LEARNED = 0.0, -math.inf
 
 
 @dataclass(frozen=True)
@@ -90,20 +92,27 @@ class WordRatios(dict):
 def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit on ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    Every fourth labelled id, by its hash, only serves to fit the curve.  Of more
-    than ``max_labelled`` labelled ids, those with the lowest hashes are used.
-    NULL labels and ids are left out; an id with several labels is toxic if one
-    of them says so.  Without labels of both classes every text scores alike.
+    Every fourth labelled id of each class, in the order of their hashes, only
+    serves to fit the curve.  Of more than ``max_labelled`` labelled ids, those with
+    the lowest hashes are used.  NULL labels and ids are left out, and so are labels
+    of texts without letters; an id with several labels is toxic if one of them says
+    so.  With fewer than two labelled texts of either class there is nothing to
+    learn from, and every text scores 0.
     """
+    with_words = documents.filter(F.col("text").rlike(r"\p{L}")).select("doc_id")
     known = (
         labels.filter("doc_id is not null and toxic is not null")
+        .join(with_words, "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .withColumn("order", F.xxhash64("doc_id"))
-        .orderBy("order", "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
-        .select("doc_id", "toxic", (F.pmod("order", F.lit(4)) == 0).alias("for_curve"))
+        .toArrow()
     )
+    toxic = known["toxic"].to_numpy()
+    if min(np.count_nonzero(toxic), np.count_nonzero(toxic == 0)) < 2:
+        return ToxicityModel(np.full(1, np.nan, "<f4").tobytes(), *NOTHING_LEARNED)
+    known = documents.sparkSession.createDataFrame(known.append_column("for_curve", pa.array(every_fourth(toxic))))
     # At most max_labelled rows of a few bytes: small enough to broadcast.
     joined = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
     grams = _grams(joined.select("text", F.when(~F.col("for_curve"), F.col("toxic")).alias("toxic")))
@@ -112,6 +121,15 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     return ToxicityModel(ratios, slope, offset)
 
 
+def every_fourth(classes: np.ndarray) -> np.ndarray:
+    """True for the second, sixth, tenth... row of each class, so that two rows of a
+    class are parted."""
+    chosen = np.zeros(len(classes), bool)
+    for each in np.unique(classes):
+        chosen[np.flatnonzero(classes == each)[1::4]] = True
+    return chosen
+
+
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a column ``toxicity`` from 0 to 1.  NULL and empty texts
     and texts without letters get the score of a text whose words say nothing."""
@@ -269,11 +287,12 @@ def _curve(texts: DataFrame, ratios: bytes) -> tuple[float, float]:
 
 def logistic_curve(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
     """Fit ``(x, class, count)`` rows; targets are drawn in a little, as Platt does,
-    so that classes which don't overlap still give a finite slope."""
+    so that classes which don't overlap still give a finite slope.  If one class is
+    missing, or ``x`` doesn't rise with it, no text can be told to be toxic."""
     ones = sum(n for _, c, n in counts if c)
     zeros = sum(n for _, c, n in counts if not c)
     if not ones or not zeros:
-        return 0.0, math.log((ones + 1) / (zeros + 1))
+        return NOTHING_LEARNED
     x, n = np.array([r[0] for r in counts]), np.array([r[2] for r in counts], float)
     target = np.array([(ones + 1) / (ones + 2) if r[1] else 1 / (zeros + 2) for r in counts])
     features = np.stack([x, np.ones_like(x)], axis=1)
@@ -293,4 +312,4 @@ def logistic_curve(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
         weights = weights - step
         if np.abs(step).max() < 1e-6:
             break
-    return float(weights[0]), float(weights[1])
+    return (float(weights[0]), float(weights[1])) if weights[0] > 0 else NOTHING_LEARNED

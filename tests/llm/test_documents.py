@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ringside.llm import decontamination, fingerprints, near_duplicates, packing, passages, secrets, sharding, toxicity
 
 SCHEMA = "doc_id long, text string, source string"
@@ -206,3 +207,19 @@ def test_toxicity_ranks_held_out_texts(spark):
     held_out = range(300, 400)
     assert min(scores[i] for i in held_out if i % 4 == 0) > max(scores[i] for i in held_out if i % 4)
     assert scores[900] == scores[901] and 0 <= scores[900] <= 1
+
+
+@pytest.mark.parametrize("labelled", [[], [(1, 0)], [(i, 0) for i in range(20)], [(0, 1), (1, 0), (2, 0)]])
+def test_no_document_is_dropped_as_toxic_without_labels_of_both_classes(spark, tmp_path, labelled):
+    spark.createDataFrame(labelled, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    df = spark.createDataFrame([(i, " ".join(words(i, 30))) for i in range(40)] + [(90, None)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, df, str(tmp_path)).count() == 41
+
+
+def test_few_toxic_labels_serve_both_the_counts_and_the_curve(spark):
+    # The made-up insult is in every tenth text; only a few of those are labelled.
+    df = spark.createDataFrame([(i, " ".join(words(i, 30) + ["zorpling"] * (3 * (i % 10 == 0)))) for i in range(200)], "doc_id long, text string")
+    for toxic in ([0, 10], [20, 30], [40, 50, 60]):
+        labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(100) if i % 10 or i in toxic], "doc_id long, toxic int")
+        scores = {row.doc_id: row.toxicity for row in toxicity.score(df, toxicity.fit(df, labels)).collect()}
+        assert min(scores[i] for i in range(100, 200, 10)) > max(scores[i] for i in range(100, 200) if i % 10)
