@@ -4,7 +4,7 @@ Every block of text gives points for its length and commas to the elements it
 lies in, the further out the fewer.  Links lower an element's score by their part
 of its text.  The best element is kept with those siblings that look like text
 too.  Navigation, adverts, forms, comments and the like are left out first, by
-their tags, classes and ids.
+their tags, or by a class, id or role of a container that is the name of such a part.
 
 Pages are independent of each other: each task parses its own, one at a time.
 """
@@ -26,16 +26,21 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-#: Elements that are never part of the main text, and parts of names that say so.
+#: Elements that are never part of the main text, and whole names that say so.
 LEFT_OUT = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 LEFT_OUT_NAMES = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer login menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo
-    promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments comment-list comments-area
+    comments-section comment-section consent cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice
+    disqus disqus_thread footer login menu modal nav navbar navigation newsletter newsletter-signup notice overlay
+    pager pagination popup promo promotion related related-articles related-posts replies search search-form
+    share share-buttons sharing sidebar signup site-footer site-nav social social-links social-share
+    sponsor sponsored subscribe toolbar widget widget-area ad-banner ad-container ad-slot
+    page-footer page-nav main-menu main-nav primary-nav nav-menu nav-bar side-bar left-sidebar right-sidebar""".split()
 )
+HEADER_NAMES = {"header", "site-header", "page-header", "masthead"}
+#: Only these are left out for their names; a heading's or paragraph's id says what it is about.
+CONTAINERS = {"div", "section", "ul", "ol", "li", "dl", "table", "tr", "td", "details", "center"}
 #: Elements that start a new block of text.
 BLOCKS = set(
     """address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure
@@ -74,8 +79,10 @@ def _left_out(tag: str, attributes: str, parent: Element) -> bool:
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = {part.lower() for found in NAMES.findall(attributes) for part in NAME_PART.findall("".join(found))}
-    return bool(names & LEFT_OUT_NAMES) or "header" in names and not in_article or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    names = {name.lower() for found in NAMES.findall(attributes) for name in "".join(found).split()}
+    return tag in CONTAINERS and bool(names & LEFT_OUT_NAMES or names & HEADER_NAMES and not in_article)
 
 
 def blocks_of(page: str) -> list[tuple[Element, str]]:

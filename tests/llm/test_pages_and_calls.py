@@ -20,6 +20,13 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert [r.text.count("\n") for r in extract_main_text(pages).orderBy("page_id").collect()] == [2, 2, 0]
 
 
+def test_names_that_only_contain_a_listed_word_leave_nothing_out():
+    page = """<body><div class="content with-sidebar"><article class="post tag-social"><h1 class="banner">One</h1><p>Two, two</p>
+    <h2 id="related-work">Three</h2><p id="notice">Four, four</p><section id="social-history"><p>Five</p></section>
+    <h2 id="search">Six</h2><p>Seven</p><div class="box related-posts">More</div><div id="comments">Nice</div></article></div></body>"""
+    assert main_text(page).split() == "One Two, two Three Four, four Five Six Seven".split()
+
+
 def test_long_page_keeps_all_its_text():
     assert main_text("<article>" + "<p>a, b</p>" * 20_000 + "</article>").count("a, b") == 20_000
 
