@@ -14,7 +14,7 @@ curve, fitted on labelled texts that the counts have not seen, turns it into a
 probability.
 
 Counting is aggregation over words and letter sequences.  What tasks need to
-score a text is one number for each slot of a hash table of fixed size.
+score a text is a hash table that grows with the number of counted sequences.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ from ringside.session import keep
 WORDS = re.compile(r"[^\W\d_]{1,40}")
 ORDER = 5
 DISCOUNT = 0.75
-#: Slots of the table that is sent to the tasks, 4 bytes each.
-SLOT_BITS = 20
 #: Labelled texts used at most; the shared counts always cover all documents.
 MAX_LABELLED = 200_000
 #: One word counts for at most e to this power.
@@ -49,11 +47,34 @@ CACHED_WORDS = 500_000
 NOTHING_LEARNED = 0.0, -math.inf
 
 
+@dataclass(frozen=True)
+class RatioTable:
+    """Log-likelihood ratios of letter sequences, in a hash table.
+
+    Slot ``i`` has the entries from ``starts[i]`` to ``starts[i + 1]``.  Each entry
+    keeps a second checksum, that of the reversed letters, so sequences that share a
+    slot don't take each other's ratio.
+    """
+
+    starts: np.ndarray
+    checks: np.ndarray
+    ratios: np.ndarray
+
+    @classmethod
+    def of(cls, sums: np.ndarray, checks: np.ndarray, ratios: np.ndarray) -> RatioTable:
+        """The table of sequences given by both checksums and their ratios."""
+        slots = 1 << len(sums).bit_length()
+        slot = sums & (slots - 1)
+        order = np.argsort(slot, kind="stable")
+        starts = np.append(0, np.cumsum(np.bincount(slot, minlength=slots)))
+        return cls(starts.astype(np.uint32), checks[order].astype(np.uint32), ratios[order].astype(np.float32))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios by slot, NaN where unknown, and the logistic curve."""
+    """Log-likelihood ratios of letter sequences, and the logistic curve."""
 
-    ratios: bytes
+    ratios: RatioTable
     slope: float
     offset: float
 
@@ -65,19 +86,30 @@ def words_of(text: str | None) -> list[str]:
 class WordRatios(dict):
     """Log-likelihood ratio by word, worked out on first use."""
 
-    def __init__(self, ratios: bytes):
+    def __init__(self, table: RatioTable):
         super().__init__()
-        self.ratios = np.frombuffer(ratios, "<f4").tolist()
+        self.starts, self.checks, self.ratios = map(memoryview, (table.starts, table.checks, table.ratios))
+        self.mask = len(table.starts) - 2
+
+    def ratio(self, gram: str) -> float | None:
+        """The gram's ratio, None where unknown."""
+        slot = zlib.crc32(gram.encode()) & self.mask
+        start, end = self.starts[slot], self.starts[slot + 1]
+        if start < end:
+            check = zlib.crc32(gram[::-1].encode())
+            for i in range(start, end):
+                if self.checks[i] == check:
+                    return self.ratios[i]
+        return None
 
     def __missing__(self, word: str) -> float:
-        marked, total, mask = f"^{word}$", 0.0, len(self.ratios) - 1
+        marked, total = f"^{word}$", 0.0
         for end in range(2, len(marked) + 1):
             gram = marked[max(0, end - ORDER) : end]
-            ratio = self.ratios[zlib.crc32(gram.encode()) & mask]
-            if ratio != ratio:  # not seen after these letters: what the letters alone say
-                ratio = self.ratios[zlib.crc32(f"{gram[:-1]}*".encode()) & mask]
-            if ratio == ratio:
-                total += ratio
+            ratio = self.ratio(gram)
+            if ratio is None:  # not seen after these letters: what the letters alone say
+                ratio = self.ratio(f"{gram[:-1]}*")
+            total += ratio or 0.0
         if len(self) > CACHED_WORDS:
             self.clear()
         self[word] = likelihood = math.exp(min(total, MOST))
@@ -111,7 +143,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLE
     )
     toxic = known["toxic"].to_numpy()
     if min(np.count_nonzero(toxic), np.count_nonzero(toxic == 0)) < 2:
-        return ToxicityModel(np.full(1, np.nan, "<f4").tobytes(), *NOTHING_LEARNED)
+        return ToxicityModel(RatioTable.of(*np.zeros((3, 0), np.int64)), *NOTHING_LEARNED)
     known = documents.sparkSession.createDataFrame(known.append_column("for_curve", pa.array(every_fourth(toxic))))
     # At most max_labelled rows of a few bytes: small enough to broadcast.
     joined = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left")
@@ -196,7 +228,7 @@ def _before(gram: str) -> Column:
 
 
 def _log_ratios(grams: DataFrame) -> DataFrame:
-    """``gram, ratio, weight``: the log-likelihood ratio of a gram's last letter
+    """``gram, ratio``: the log-likelihood ratio of a gram's last letter
     given those before it, and with ``*`` for that letter the ratio of any other."""
     endings = grams.select(
         F.explode(F.expr("transform(sequence(2, length(gram)), i -> substring(gram, i))")).alias("gram")
@@ -242,31 +274,25 @@ def _log_ratios(grams: DataFrame) -> DataFrame:
         .select(
             "gram",
             (log_chance("toxic", F.col("toxic"), F.col("chance")) - log_chance("ordinary", F.col("ordinary"), F.col("chance"))).alias("ratio"),
-            (F.col("toxic") + F.col("ordinary")).alias("weight"),
         )
     )
     none, one = F.lit(0.0), F.lit(1.0)
     unseen = totals.select(
         F.concat("context", F.lit("*")).alias("gram"),
         (log_chance("toxic", none, one) - log_chance("ordinary", none, one)).alias("ratio"),
-        (F.col("toxic_all") + F.col("ordinary_all")).alias("weight"),
     )
     return seen.unionByName(unseen)
 
 
-def _table(ratios: DataFrame) -> bytes:
-    """The ratios by slot; grams that share one leave it to the most frequent."""
-    slots = (
-        ratios.groupBy(F.crc32("gram").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).alias("slot"))
-        .agg(F.max_by("ratio", F.struct("weight", "gram")).cast("float").alias("ratio"))
-        .toArrow()
-    )
-    table = np.full(1 << SLOT_BITS, np.nan, "<f4")
-    table[slots["slot"].to_numpy()] = slots["ratio"].to_numpy()
-    return table.tobytes()
+def _table(ratios: DataFrame) -> RatioTable:
+    """The ratios of all grams."""
+    rows = ratios.select(
+        F.crc32("gram").alias("sum"), F.crc32(F.reverse("gram")).alias("check"), F.col("ratio").cast("float").alias("ratio")
+    ).toArrow()
+    return RatioTable.of(*[rows[name].to_numpy() for name in ("sum", "check", "ratio")])
 
 
-def _curve(texts: DataFrame, ratios: bytes) -> tuple[float, float]:
+def _curve(texts: DataFrame, ratios: RatioTable) -> tuple[float, float]:
     """Slope and offset of the logistic curve, fitted to counts of rounded ratios."""
     shared = texts.sparkSession.sparkContext.broadcast(ratios)
 

@@ -5,8 +5,10 @@ Keys and passwords here are invented for the tests."""
 from __future__ import annotations
 
 import base64
+import math
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -223,3 +225,11 @@ def test_few_toxic_labels_serve_both_the_counts_and_the_curve(spark):
         labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(100) if i % 10 or i in toxic], "doc_id long, toxic int")
         scores = {row.doc_id: row.toxicity for row in toxicity.score(df, toxicity.fit(df, labels)).collect()}
         assert min(scores[i] for i in range(100, 200, 10)) > max(scores[i] for i in range(100, 200) if i % 10)
+
+
+def test_every_letter_sequence_keeps_its_own_ratio(spark):
+    names = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvwxyz", repeat=3)]
+    rows = [(f"^{name}$", i % 11 / 2, i) for i, name in enumerate(names)]
+    ratios = toxicity.WordRatios(toxicity._table(spark.createDataFrame(rows, "gram string, ratio double, weight long")))
+    assert all(ratios[name] == pytest.approx(math.exp(ratio)) for name, (_, ratio, _) in zip(names, rows))
+    assert ratios["other"] == 1
