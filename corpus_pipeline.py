@@ -9,7 +9,6 @@ Parquet and read again as the next one's documents.
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from ringside.llm import secrets, toxicity
 from ringside.llm.decontamination import without_leaks
 from ringside.llm.near_duplicates import first_of_groups
-from ringside.llm.packing import pack_documents
+from ringside.llm.packing import pack_documents, read_tokenizer
 from ringside.session import stored
 from ringside.sources.tables import read_table
 
@@ -49,8 +48,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents in training sequences of 1,024 tokens."""
-    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
-    return pack_documents(docs, ranks, sequence_tokens=1024)
+    tokenizer = read_tokenizer(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(docs, *tokenizer, sequence_tokens=1024)
 
 
 STAGES = [

@@ -12,7 +12,10 @@ with the room left in each.
 from __future__ import annotations
 
 import base64
+import json
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +27,42 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: The pattern fails on white space of a million characters, so long runs are encoded
+#: apart.  Unlike Python's, its white space doesn't include the four separators.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 WINDOW = 4096
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 
 
-def byte_level_bpe(ranks: str) -> tiktoken.Encoding:
+class ByteLevelBpe:
     """The tokenizer whose merge ranks are given, one base64 token and rank a line.
-    Strings that look like special tokens are ordinary text to it."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_level_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    ``added`` has the ids of strings that are tokens by themselves wherever they stand."""
+
+    def __init__(self, ranks: str, added: dict[str, int]):
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self.added = tuple(added)
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=added)
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=merges, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last space belongs to the word that follows, if one does.
+            alone = run.end() == len(text) or text.startswith(self.added, run.end())
+            end = run.end() if alone else run.end() - 1
+            ids += self.words.encode(text[at : run.start()], allowed_special="all")
+            ids += self.whole.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.words.encode(text[at:] if at else text, allowed_special="all")
+
+
+def read_tokenizer(folder: str, name: str) -> tuple[str, dict[str, int]]:
+    """The merge ranks and added tokens of the tokenizer ``name``, from its rank file
+    and its JSON file."""
+    described = json.loads(Path(folder, f"{name}.json").read_text(encoding="utf-8"))
+    added = {token["content"]: token["id"] for token in described["added_tokens"]}
+    return Path(folder, f"{name}.tiktoken").read_text(), added
 
 
 def pack(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
@@ -72,6 +101,8 @@ def pack(sizes: np.ndarray, limits: np.ndarray) -> list[list[int]]:
 def pack_documents(
     documents: DataFrame,
     ranks: str,
+    added: dict[str, int] | None = None,
+    *,
     sequence_tokens: int = 1024,
     max_segments: int = 64,
     max_loss_tokens: int | None = None,
@@ -79,7 +110,8 @@ def pack_documents(
 ) -> DataFrame:
     """``documents(doc_id, text)`` -> one row for each piece of a document.
 
-    ``ranks`` is the text of a byte-level BPE rank file.  A piece has
+    ``ranks`` is the text of a byte-level BPE rank file, and ``added`` the ids of
+    strings that are one token wherever a text holds them.  A piece has
     its document's ids from ``start`` on, as little-endian unsigned 32-bit
     numbers in ``ids``, and lies at ``offset`` of sequence ``sequence_id``.
     Every token bears loss but a piece's first, which nothing precedes.  A NULL
@@ -90,7 +122,7 @@ def pack_documents(
     full = 4 * sequence_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_level_bpe(ranks)
+        tokenizer = ByteLevelBpe(ranks, added or {})
         sequence = TaskContext.get().partitionId() << 36
         waiting: list[tuple] = []
 
@@ -112,7 +144,7 @@ def pack_documents(
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.array(tokenizer.encode_ordinary(text or ""), "<u4").tobytes() + end
+                ids = np.array(tokenizer.encode(text or ""), "<u4").tobytes() + end
                 for start in range(0, len(ids), full):
                     waiting.append((doc_id, start // 4, len(ids) // 4, ids[start : start + full]))
                 if len(waiting) >= WINDOW:

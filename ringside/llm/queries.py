@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 import os
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from ringside.llm import fingerprints, passages, secrets, toxicity
 from ringside.llm.decontamination import find_leaks
 from ringside.llm.main_text import extract_main_text
 from ringside.llm.near_duplicates import near_duplicates
-from ringside.llm.packing import pack_documents
+from ringside.llm.packing import pack_documents, read_tokenizer
 from ringside.llm.sharding import shard_by_bytes
 from ringside.sources.tables import read_table
 
@@ -34,10 +33,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids in training sequences of at most 1,024 tokens.
 
-    The tokenizer's rank file lies in the folder that TOKENIZER_DIR names.
+    The tokenizer's files lie in the folder that TOKENIZER_DIR names.
     """
-    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
-    return pack_documents(read_table(spark, folder, "documents"), ranks, sequence_tokens=1024).select(
+    tokenizer = read_tokenizer(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_documents(read_table(spark, folder, "documents"), *tokenizer, sequence_tokens=1024).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 

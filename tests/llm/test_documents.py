@@ -233,3 +233,12 @@ def test_every_letter_sequence_keeps_its_own_ratio(spark):
     ratios = toxicity.WordRatios(toxicity._table(spark.createDataFrame(rows, "gram string, ratio double, weight long")))
     assert all(ratios[name] == pytest.approx(math.exp(ratio)) for name, (_, ratio, _) in zip(names, rows))
     assert ratios["other"] == 1
+
+
+def test_added_tokens_and_long_white_space_are_encoded():
+    ranks = [bytes([i]) for i in range(256)] + [b"  ", b"    ", b" a"]
+    lines = "\n".join(f"{base64.b64encode(token).decode()} {i}" for i, token in enumerate(ranks))
+    tokenizer = packing.ByteLevelBpe(lines, {"<|end|>": 300})
+    assert tokenizer.encode("b<|end|> a") == [98, 300, 258]
+    for n, rest, last in [(1_200_001, "a", [258]), (1_200_000, "", []), (1_200_000, "<|end|>a", [300, 97])]:
+        assert tokenizer.encode("b" + " " * n + rest) == [98] + [257] * 300_000 + last
