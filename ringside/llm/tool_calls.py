@@ -17,36 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringside.llm.json_schemas import problems
 from ringside.session import stored
 
 USED = r'"\$result"\s*:\s*"([^"]+)"'
 KEY = ["conv_id", "call_id"]
-TYPES = {
-    "object": dict, "array": list, "string": str, "integer": int, "number": (int, float), "boolean": bool,
-    "null": type(None),
-}
-
-
-def problems(value: object, schema: dict, path: str = "$") -> list[str]:
-    """What in ``value`` breaks the schema's types, required properties, closed
-    sets of properties and enumerations.  A reference to a result fits any type."""
-    if isinstance(value, dict) and set(value) == {"$result"}:
-        return []
-    kind = schema.get("type")
-    if kind in TYPES and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path}: not of type {kind}"]
-    found = [f"{path}: not one of the allowed values"] if "enum" in schema and value not in schema["enum"] else []
-    if isinstance(value, dict):
-        known = schema.get("properties", {})
-        found += [f"{path}.{name}: missing" for name in schema.get("required", []) if name not in value]
-        for name in sorted(value):
-            if name in known:
-                found += problems(value[name], known[name], f"{path}.{name}")
-            elif schema.get("additionalProperties") is False:
-                found.append(f"{path}.{name}: unknown")
-    if isinstance(value, list) and "items" in schema:
-        found += [p for i, item in enumerate(value) for p in problems(item, schema["items"], f"{path}[{i}]")]
-    return found
 
 
 def canonical(value: object) -> str:
@@ -59,7 +34,7 @@ def _one(call_id: str, name: str | None, arguments: str | None, schema: str | No
     try:
         parsed = json.loads(arguments or "")
         wrong = ["no schema"] if schema is None else problems(parsed, json.loads(schema))
-    except ValueError:
+    except (ValueError, RecursionError):
         parsed, wrong = arguments, ["arguments or schema are not JSON"]
     return canonical({"arguments": parsed, "id": call_id, "name": name, "result": result}), "; ".join(wrong) or None
 

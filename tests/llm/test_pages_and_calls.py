@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
+from ringside.llm.json_schemas import problems
 from ringside.llm.main_text import extract_main_text, main_text
-from ringside.llm.tool_calls import link_tool_calls, problems
+from ringside.llm.tool_calls import link_tool_calls
 
 PAGE = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <div id="content"><h1>Title, x</h1><div class="body"><p>One, two &amp; three.<p>Four<br>five   six.</div></div>
@@ -56,3 +59,40 @@ def test_calls_are_linked_ordered_and_checked(spark):
 def test_problems_reach_into_lists():
     schema = {"type": "array", "items": {"enum": [1, 2]}}
     assert problems([1, 3], schema) == ["$[1]: not one of the allowed values"] and problems([True], {"items": {"type": "integer"}})
+
+
+TREE = {"$ref": "#/$defs/node", "$defs": {"node": {"required": ["v"], "properties": {"next": {"$ref": "#/$defs/node"}}}}}
+
+
+@pytest.mark.parametrize(
+    "schema, right, wrong",
+    [
+        ({"type": ["string", "null"]}, ["a", None], [1, {}]),
+        ({"type": "integer", "minimum": 1, "exclusiveMaximum": 5, "multipleOf": 2}, [2, 4.0], [0, 3, 6, True, 2.5]),
+        ({"multipleOf": 0.1}, [0.3, "x"], [0.25]),
+        ({"minLength": 2, "maxLength": 3, "pattern": "^[a-z$]+$"}, ["ab", "a$", 7], ["a", "abcd", "AB", "ab\n"]),
+        ({"const": 1}, [1, 1.0], [True, 2]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["a", 6], [4]),
+        ({"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}, [2, 3], [6, 5]),
+        ({"not": {"type": "string"}, "allOf": [{"maximum": 3}]}, [3], ["a", 4]),
+        ({"if": {"type": "string"}, "then": {"minLength": 2}, "else": {"type": "null"}}, ["ab", None], ["a", 1]),
+        ({"minItems": 1, "uniqueItems": True, "contains": {"const": 1}}, [[1, True]], [[], [1, 1], [2]]),
+        ({"prefixItems": [{"type": "string"}], "items": False}, [["a"], []], [[1], ["a", 1]]),
+        ({"patternProperties": {"^x": {"type": "null"}}, "additionalProperties": {"type": "string"}}, [{"x": None, "a": "b"}], [{"x": 1}, {"a": 1}]),
+        ({"dependentRequired": {"a": ["b"]}, "maxProperties": 2}, [{"b": 1}, {"a": 1, "b": 1}], [{"a": 1}, {"a": 1, "b": 1, "c": 1}]),
+        (TREE, [{"v": 1, "next": {"v": 2}}], [{"v": 1, "next": {}}]),
+    ],
+)
+def test_every_restriction_of_a_schema_is_checked(schema, right, wrong):
+    assert [problems(value, schema) for value in right] == [[]] * len(right)
+    assert all(problems(value, schema) for value in wrong)
+    assert problems({"$result": "a"}, schema) == []
+
+
+def test_what_cannot_be_checked_is_reported():
+    assert problems({}, {"unevaluatedProperties": False}) == ["schema: unevaluatedProperties is not supported"]
+    assert problems(1, {"not": {"$ref": "http://example.org/a"}})[-1] == "schema: $ref http://example.org/a is not supported"
+    for schema in ({"$ref": "#"}, {"minimum": "a"}, [], {"type": 3}):
+        assert "schema can't be used" in problems(1, schema)[0]
+    either = {"oneOf": [{"properties": {"a": {"type": "string"}}}, {"properties": {"a": {"type": "null"}}}]}
+    assert problems({"a": {"$result": "b"}}, either) == []
