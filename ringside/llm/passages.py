@@ -8,8 +8,9 @@ runs near it.  Whatever stands around a passage, its inner paragraphs are the sa
 A paragraph is the set of its runs of five words.  Sets that agree on a band of
 MinHash values are joined and compared exactly; links between them give classes of
 paragraphs.  Paragraphs of one class in different documents are repeats.  Repeats
-that follow each other make up a passage, and long enough passages are reported.
-The document with the smallest id keeps its copy.
+that follow each other make up a stretch, and long enough stretches are reported.
+Of each class the document with the smallest id keeps its copy, so a stretch is cut
+into passages that stay and passages that go.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ REACH = 4
 LONGEST, STEP_WORDS = 48, 16
 #: Four bands of two values miss one of 60 pairs of similarity 0.8, and none of 1.
 BANDS, ROWS = 4, 2
-#: Other words between two repeats belong to the passage, up to so many.
+#: Up to so many other words between two repeats don't end a stretch.  They go with
+#: the repeats only if as many words stand between these in the first document.
 GAP = 16
 WORDS_AT_ONCE = 100_000
 NO_RUN = np.uint64(2**64 - 1)
@@ -112,13 +114,14 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     """``documents(doc_id, text)`` -> ``doc_id, first_word, end_word, first_doc_id,
     removed``, a row for each passage that another document has too.
 
-    A passage is reported if its whole paragraphs span at least ``min_words`` words.
+    Passages are reported if the whole paragraphs of their stretch span at least
+    ``min_words`` words.
     Up to a paragraph at either end of what is shared isn't counted, so the default
     finds shared runs of 50 words.
 
     Words are parted by white space and counted from 0.  ``first_doc_id`` is the
-    smallest id that has part of the passage; ``removed`` says that it isn't this
-    document.  Texts that are NULL, empty or of fewer words have none.
+    smallest id that has part of the passage; ``removed`` says that earlier documents
+    have all of it.  Texts that are NULL, empty or of fewer words have none.
     Rows with one id are one document; rows without an id are left out, since no
     passage could be named by it.
     """
@@ -154,24 +157,37 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     )
     shared = (
         placed.groupBy("class")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .filter("first_doc_id != last_doc_id")
-        .drop("last_doc_id")
+        .agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("last_doc_id"))
+        .filter("first.doc_id != last_doc_id")
+        .select("class", F.col("first.doc_id").alias("first_doc_id"), F.col("first.first_word").alias("place"))
     )
-    repeats = placed.join(stored(shared, "shared"), "class").drop("class")
-    in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    starts = F.coalesce(F.col("first_word") - F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > GAP, F.lit(True))
+    repeats = placed.join(stored(shared, "shared"), "class").select(
+        "doc_id",
+        "first_word",
+        "end_word",
+        "first_doc_id",
+        (F.col("first_word") - F.col("place")).alias("moved"),
+        (F.col("first_doc_id") != F.col("doc_id")).alias("removed"),
+    )
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word", "first_doc_id", "moved")
+    gap = F.col("first_word") - F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = {name: F.lag(name).over(in_order) for name in ("first_doc_id", "moved", "removed")}
+    changed = (before["first_doc_id"] == F.col("first_doc_id")) & (F.abs(before["moved"] - F.col("moved")) < RUN)
+    cut = (before["removed"] != F.col("removed")) | F.col("removed") & (gap > 0) & ~changed
+    new_stretch = F.coalesce(gap > GAP, F.lit(True))
+    whole = Window.partitionBy("doc_id", "stretch")
     return (
-        repeats.withColumn("starts", starts.cast("int"))
-        .withColumn("passage", F.sum("starts").over(in_order))
-        .groupBy("doc_id", "passage")
+        repeats.withColumns({"new_stretch": new_stretch.cast("int"), "new_passage": (new_stretch | cut).cast("int")})
+        .withColumns({"stretch": F.sum("new_stretch").over(in_order), "passage": F.sum("new_passage").over(in_order)})
+        .groupBy("doc_id", "stretch", "passage", "removed")
         .agg(
             F.min("first_word").alias("first_word"),
             F.max("end_word").alias("end_word"),
             F.min("first_doc_id").alias("first_doc_id"),
         )
-        .filter(F.col("end_word") - F.col("first_word") >= min_words)
-        .select("doc_id", "first_word", "end_word", "first_doc_id", (F.col("first_doc_id") != F.col("doc_id")).alias("removed"))
+        .withColumn("words", F.max("end_word").over(whole) - F.min("first_word").over(whole))
+        .filter(F.col("words") >= min_words)
+        .select("doc_id", "first_word", "end_word", "first_doc_id", "removed")
     )
 
 

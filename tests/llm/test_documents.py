@@ -242,3 +242,15 @@ def test_added_tokens_and_long_white_space_are_encoded():
     assert tokenizer.encode("b<|end|> a") == [98, 300, 258]
     for n, rest, last in [(1_200_001, "a", [258]), (1_200_000, "", []), (1_200_000, "<|end|>a", [300, 97])]:
         assert tokenizer.encode("b" + " " * n + rest) == [98] + [257] * 300_000 + last
+
+
+def test_one_copy_of_every_word_stays_where_passages_meet(spark):
+    x, y, z, own = words(1, 80), words(2, 80), words(3, 80), words(4, 9)
+    texts = {1: x, 2: x + y, 3: y, 4: z, 5: y + own + z, 6: x + z + y}
+    df = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    left = {i: list(text) for i, text in texts.items()}
+    for row in passages.repeated_passages(df).collect():
+        if row.removed:
+            left[row.doc_id][row.first_word : row.end_word] = [None] * (row.end_word - row.first_word)
+    assert left[1] == x and left[2][80:] == y and left[4] == z and left[5][80:89] == own
+    assert all(left[i].count(None) > 0.7 * len(texts[i]) for i in (3, 5, 6))
