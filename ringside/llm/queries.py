@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from ringside.llm.main_text import extract_main_text
 from ringside.llm.near_duplicates import near_duplicates
 from ringside.llm.packing import pack_documents, read_tokenizer
 from ringside.llm.sharding import shard_by_bytes
+from ringside.llm.token_files import read_ids, write_ids
+from ringside.session import fresh_dir
 from ringside.sources.tables import read_table
 
 
@@ -130,3 +133,12 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that documents share with others, and which copies to remove."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a new set of token files, and a checksum of its ids,
+    as read back from them."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    files = fresh_dir(spark, "token-ids")
+    write_ids(read_table(spark, folder, "documents"), files, tokenizer, end=1)
+    return read_ids(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
