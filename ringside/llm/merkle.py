@@ -172,7 +172,8 @@ def manifest(leaves: DataFrame, group: str) -> DataFrame:
     # A group's name has a mark before it, so that NULL is a tree like any other.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
     rows = leaves.select(tree, "id", F.col("leaf").alias("digest"), F.struct(leaves.columns).alias("row"))
-    rounds = _rounds(stored(numbered(rows, "tree", ["id", "digest"]), "placed"))
+    # Sorting reads its input twice; what is read here are digests, not texts.
+    rounds = _rounds(stored(numbered(stored(rows, "rows"), "tree", ["id", "digest"]), "placed"))
 
     # One row for each group from here on.
     subroots = rounds[-1].select("tree", F.col("digest").alias("subroot"))
