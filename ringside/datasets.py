@@ -28,6 +28,7 @@ from ringside.plans import exports as X
 from ringside.plans import processed as P
 from ringside.session import fresh_dir, keep, shared_dir
 from ringside.sources.tables import read_table
+from ringside.streaming import catalogue as SC
 from ringside.streaming import ingest as S
 
 
@@ -395,6 +396,11 @@ def stream_page_harvest(spark: SparkSession, root: str) -> DataFrame:
     return S.stream_page_harvest(spark, root, *_stream_dirs(spark, "stream_page_harvest"))
 
 
+def stream_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue kept current while its three inputs arrive as streams."""
+    return SC.stream_catalogue(spark, root, fresh_dir(spark, "stream_catalogue"))
+
+
 # --- everything ------------------------------------------------------------------
 
 

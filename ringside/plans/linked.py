@@ -131,11 +131,13 @@ def linkage_pairs(events: DataFrame, fights: DataFrame, promotion: str) -> DataF
     return name_pairs(events, fights, spec.rules, spec.left_ids, "event_name", spec.null_safe)
 
 
-def link_promotion(events: DataFrame, fights: DataFrame, promotion: str) -> DataFrame:
+def link_promotion(events: DataFrame, fights: DataFrame, promotion: str, pairs: DataFrame | None = None) -> DataFrame:
     """Processed events left-joined to processed fights by the promotion's rules,
-    with the promotion's final touches (unsorted)."""
+    with the promotion's final touches (unsorted).  ``pairs`` are the linked names,
+    where the caller has them already."""
     spec = LINK_SPECS[promotion]
-    pairs = linkage_pairs(events, fights, promotion)
+    if pairs is None:
+        pairs = linkage_pairs(events, fights, promotion)
     out = link_rows(events, fights, pairs, spec.left_ids, "event_name", spec.null_safe)
     if promotion == "VEL":
         out = out.withColumns(
