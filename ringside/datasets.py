@@ -25,7 +25,10 @@ from ringside.plans import catalogue as C
 from ringside.plans import harvest as H
 from ringside.plans import linked as L
 from ringside.plans import exports as X
+from ringside.plans import fighters as FI
 from ringside.plans import processed as P
+from ringside.plans import reviews as R
+from ringside.plans import star as ST
 from ringside.session import fresh_dir, keep, shared_dir
 from ringside.sources.tables import read_table
 from ringside.streaming import catalogue as SC
@@ -355,6 +358,53 @@ def card_section_counts(spark: SparkSession, root: str) -> DataFrame:
     return A.card_section_counts(_catalogue(spark, root))
 
 
+def tale_of_the_tape(spark: SparkSession, root: str) -> DataFrame:
+    """Each bout with what both fighters had done before that day."""
+    return FI.tale_of_the_tape(_catalogue(spark, root))
+
+
+def winning_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each fighter's longest and current winning streak."""
+    return FI.winning_streaks(_catalogue(spark, root))
+
+
+def fighter_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Fighters rated by whom they beat."""
+    return FI.fighter_strength(_catalogue(spark, root))
+
+
+# --- reviews and publication ----------------------------------------------------
+
+
+def incomplete_events(spark: SparkSession, root: str) -> DataFrame:
+    """Processed events that lack any fact, naming what is missing."""
+    return R.incomplete_events(_t(spark, root, "event_rows"))
+
+
+def impossible_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of the catalogue that can't be true together."""
+    return R.impossible_facts(_catalogue(spark, root), _t(spark, root, "promotions"))
+
+
+#: The refresh whose changes are shown: rows scraped from this time on are new.
+REFRESHED_AT = "2026-07-01 00:00:00"
+
+
+def catalogue_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Events that the last refresh added to, changed in or removed from the catalogue."""
+    tables = {name: _t(spark, root, name) for name in ("event_rows", "fight_rows", "result_payloads")}
+    earlier = F.lit(REFRESHED_AT).cast("timestamp_ntz")
+    before = [t.filter(F.col("fetched_at" if "fetched_at" in t.columns else "scraped_at") < earlier) for t in tables.values()]
+    return R.catalogue_changes(C.catalogue(*before), C.catalogue(*tables.values()))
+
+
+def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue published as events, fighters and bouts in a new folder; the bouts."""
+    folder = fresh_dir(spark, "star_schema")
+    ST.publish(ST.star_tables(_catalogue(spark, root)), folder)
+    return ST.published(spark, folder, "bouts")
+
+
 # --- exports -------------------------------------------------------------------
 
 

@@ -263,8 +263,9 @@ def fighter_sides(catalogue: DataFrame, *cols: str) -> DataFrame:
     return sides.filter(F.col("fighter").isNotNull())
 
 
-def fighter_records(catalogue: DataFrame) -> DataFrame:
-    """Wins, losses, draws and no-contests per fighter name."""
+def fighter_results(catalogue: DataFrame, *cols: str) -> DataFrame:
+    """One row per named side of each fight row: ``fighter``, its ``fights``, ``wins``,
+    ``losses``, ``draws`` and ``no_contests`` there (0 or 1), and ``cols``."""
     w, l = fighter_name("winner"), fighter_name("loser")
     method = F.col("method")
     draw = F.coalesce(method.startswith("Draw"), F.lit(False))
@@ -284,15 +285,21 @@ def fighter_records(catalogue: DataFrame) -> DataFrame:
     # A row naming the same fighter on both sides is one fight for that name.
     loser_new = F.coalesce(l != w, F.lit(True))
     sides = catalogue.select(
+        *cols,
         F.explode(
             F.array(
                 side(w, F.lit(True), decided, F.lit(False)),
                 side(l, loser_new, F.lit(False), decided),
             )
-        ).alias("s")
-    ).filter(F.col("s.fighter").isNotNull())
-    return sides.groupBy(F.col("s.fighter").alias("fighter")).agg(
-        *[F.sum(f"s.{c}").cast("bigint").alias(c) for c in ("fights", "wins", "losses", "draws", "no_contests")]
+        ).alias("s"),
+    )
+    return sides.filter(F.col("s.fighter").isNotNull()).select(*cols, "s.*")
+
+
+def fighter_records(catalogue: DataFrame) -> DataFrame:
+    """Wins, losses, draws and no-contests per fighter name."""
+    return fighter_results(catalogue).groupBy("fighter").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("fights", "wins", "losses", "draws", "no_contests")]
     )
 
 

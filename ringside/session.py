@@ -81,3 +81,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def last_finished(spark: SparkSession, folder: str, name: str) -> int:
+    """The highest number of the folders ``<name>=<number>`` that were written to the
+    end, or -1."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max([int(f.getPath().getParent().getName().removeprefix(f"{name}=")) for f in found or []], default=-1)

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from ringside.plans import linked as L
 from ringside.plans import processed as P
 from ringside.plans.catalogue import CATALOGUE_COLUMNS, union_tagged
+from ringside.session import last_finished
 from ringside.streaming.ingest import run_stream, table_stream
 
 SOURCES = ("event_rows", "fight_rows", "result_payloads")
@@ -88,9 +89,7 @@ class CatalogueState:
 
     def last_batch(self) -> int:
         """The last batch that was finished, or -1."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/versions/batch=*/_SUCCESS")
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return max([int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found or []], default=-1)
+        return last_finished(self.spark, f"{self.folder}/versions", "batch")
 
     def _version(self, table: str, batch: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}/batch={batch}")
