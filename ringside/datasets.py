@@ -29,6 +29,7 @@ from ringside.plans import fighters as FI
 from ringside.plans import processed as P
 from ringside.plans import reviews as R
 from ringside.plans import star as ST
+from ringside.plans import versions as V
 from ringside.session import fresh_dir, keep, shared_dir
 from ringside.sources.tables import read_table
 from ringside.streaming import catalogue as SC
@@ -476,6 +477,16 @@ def extract_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     return H.extract_with_fallback(keep(parse_pages(pages)))
 
 
+def archived_results(spark: SparkSession, root: str) -> DataFrame:
+    """Fight rows of the archived results pages, whichever of two layouts they have."""
+    return H.archived_results(H.parsed(_t(spark, root, "archive_pages")))
+
+
+def result_page_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bouts added, corrected or removed between successive fetches of results pages."""
+    return V.result_page_changes(_web_pages(spark, root), _t(spark, root, "archive_pages"))
+
+
 def learned_name_matcher(spark: SparkSession, root: str) -> DataFrame:
     """Candidate event/result name pairs the fixed rules miss, scored by a
     model trained on the pairs the rules link."""

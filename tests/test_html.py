@@ -195,7 +195,8 @@ def test_layout_fallback(spark):
     items = parse_pages(_pages(spark, [(W + "p1", layout_one), (W + "p2", layout_two), (W + "p3", "<h2>x</h2>")]))
     got = H.extract_with_fallback(items).orderBy("url", "heading", "row_idx").collect()
     p1 = {(r.layout, r.heading) for r in got if r.url == W + "p1"}
-    assert p1 == {(1, "Brasswing 7"), (1, "Brasswing 8"), (1, "Brasswing Tournament bracket")}
+    # Brasswing 8 has no table of its own and doesn't take the next heading's.
+    assert p1 == {(1, "Brasswing 7"), (1, "Brasswing Tournament bracket")}
     p2 = [(r.layout, r.heading, r.row_idx, r.cells) for r in got if r.url == W + "p2"]
     assert p2 == [(2, "Tidewater 3", 0, ["W"]), (2, "Tidewater 3", 1, ["Ann"])]
     assert not [r for r in got if r.url == W + "p3"]
