@@ -17,6 +17,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.operators import links as crawl
 from ringside.operators.html import latest_fetches, parse_pages
 from ringside.plans import analytics as A
 from ringside.plans import build as B
@@ -27,6 +28,7 @@ from ringside.plans import linked as L
 from ringside.plans import exports as X
 from ringside.plans import fighters as FI
 from ringside.plans import processed as P
+from ringside.plans import ragged as RA
 from ringside.plans import reviews as R
 from ringside.plans import star as ST
 from ringside.plans import versions as V
@@ -374,6 +376,11 @@ def fighter_strength(spark: SparkSession, root: str) -> DataFrame:
     return FI.fighter_strength(_catalogue(spark, root))
 
 
+def likely_same_fighters(spark: SparkSession, root: str) -> DataFrame:
+    """Nearly equal fighter names that may be one person, for review."""
+    return FI.likely_same_fighters(_catalogue(spark, root))
+
+
 # --- reviews and publication ----------------------------------------------------
 
 
@@ -387,6 +394,12 @@ def impossible_facts(spark: SparkSession, root: str) -> DataFrame:
     return R.impossible_facts(_catalogue(spark, root), _t(spark, root, "promotions"))
 
 
+def realign_short_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Short KCL event-list rows with their cells back in place, and damaged copies of
+    complete rows that measure how often that succeeds."""
+    return RA.realign_short_rows(_t(spark, root, "event_rows"))
+
+
 #: The refresh whose changes are shown: rows scraped from this time on are new.
 REFRESHED_AT = "2026-07-01 00:00:00"
 
@@ -477,6 +490,11 @@ def extract_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     return H.extract_with_fallback(keep(parse_pages(pages)))
 
 
+def crawl_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that stored pages link to but that were never fetched successfully."""
+    return crawl.crawl_frontier(_web_pages(spark, root))
+
+
 def archived_results(spark: SparkSession, root: str) -> DataFrame:
     """Fight rows of the archived results pages, whichever of two layouts they have."""
     return H.archived_results(H.parsed(_t(spark, root, "archive_pages")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.functions import fighter_name
+from ringside.operators.near_names import close_names
 from ringside.operators.ranking import passed_scores
 from ringside.plans.analytics import fighter_results
 from ringside.session import stored
@@ -113,3 +114,37 @@ def fighter_strength(catalogue: DataFrame) -> DataFrame:
         .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
     )
     return scores.join(record, "node").select(F.col("node").alias("fighter"), "score", "wins", "losses")
+
+
+def likely_same_fighters(catalogue: DataFrame) -> DataFrame:
+    """Pairs of nearly equal fighter names that may be one person.
+
+    Names that met, or that fought on one day, belong to two people and are left out.
+    """
+    named = stored(
+        catalogue.select("date", "weight_class", "method", fighter_name("winner").alias("winner"), fighter_name("loser").alias("loser")), "named"
+    )
+    sides = fighter_results(named, "date", "weight_class")
+    fights = stored(sides.groupBy("fighter").agg(F.sum("fights").cast("long").alias("fights")), "fights")
+    pairs = stored(close_names(fights.select(F.col("fighter").alias("name"))), "close-names")
+
+    def of(side: str, table: DataFrame) -> DataFrame:
+        return table.withColumnRenamed("fighter", f"name_{side}")
+
+    def both(column: str) -> DataFrame:
+        """Pairs with each value of ``column`` that both names have."""
+        values = sides.select("fighter", column).filter(F.col(column).isNotNull()).distinct()
+        return pairs.join(of("a", values), "name_a").join(of("b", values), ["name_b", column]).select("name_a", "name_b", column)
+
+    met = named.select(F.least("winner", "loser").alias("name_a"), F.greatest("winner", "loser").alias("name_b"))
+    classes = both("weight_class").groupBy("name_a", "name_b").agg(F.count("*").alias("shared_classes"))
+    return (
+        pairs.join(met.unionByName(both("date").drop("date")), ["name_a", "name_b"], "left_anti")
+        .join(classes, ["name_a", "name_b"], "left")
+        .join(of("a", fights.withColumnRenamed("fights", "fights_a")), "name_a")
+        .join(of("b", fights.withColumnRenamed("fights", "fights_b")), "name_b")
+        .select(
+            F.col("name_a").alias("fighter_a"), F.col("name_b").alias("fighter_b"), "edits", "fights_a", "fights_b",
+            F.coalesce("shared_classes", F.lit(0)).alias("shared_classes"),
+        )
+    )
