@@ -121,16 +121,18 @@ def link_rows(
     row with no pair gives one row with NULL right columns.  Output columns are
     the left's, then the right's.
 
-    Written as an inner join plus the unlinked left rows (an anti-join against
-    the small pair table) rather than one left outer join: the right side is
+    The left rows first get their pairs, then those that have one meet the right side in
+    one inner join; the others are added as they are.  One left outer join would not do: the right side is
     the large one and its names are skewed, and adaptive execution can split
     skewed partitions of either side of an inner join but never of the
     non-preserved side of an outer join.
     """
     right_cols = [c for c in right.columns if c not in left.columns]
-    matched = pairs.select(*left_ids, right_id).join(right, on=right_id, how="inner")
-    linked = _join_ids(left, matched.select(*left_ids, *right_cols), left_ids, "inner", null_safe)
-    unmatched = unlinked(left, pairs, left_ids, null_safe).select(
+    ids = pairs.select(*left_ids, F.col(right_id).alias("_pair"))
+    named = _join_ids(left, ids, left_ids, "left", null_safe)
+    matched = right.select(F.col(right_id).alias("_pair"), *right_cols)
+    linked = named.filter(F.col("_pair").isNotNull()).join(matched, "_pair")
+    unmatched = named.filter(F.col("_pair").isNull()).select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
     return linked.select(*left.columns, *right_cols).unionByName(unmatched)

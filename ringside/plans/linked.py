@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ringside.functions import head, no_colons, numerals_to_digits, tail
 from ringside.operators.linkage import Rules, link_rows, name_pairs
 from ringside.plans import processed as P
+from ringside.session import stored
 
 # Name rewrites for VEL: the event list abbreviates the promotion, result pages
 # spell it out, and two result headings carry other names for the same event.
@@ -134,10 +135,12 @@ def linkage_pairs(events: DataFrame, fights: DataFrame, promotion: str) -> DataF
 def link_promotion(events: DataFrame, fights: DataFrame, promotion: str, pairs: DataFrame | None = None) -> DataFrame:
     """Processed events left-joined to processed fights by the promotion's rules,
     with the promotion's final touches (unsorted).  ``pairs`` are the linked names,
-    where the caller has them already."""
+    where the caller has them already.
+
+    The pairs are written once, so that what reads them doesn't look for the names of
+    all fights again."""
     spec = LINK_SPECS[promotion]
-    if pairs is None:
-        pairs = linkage_pairs(events, fights, promotion)
+    pairs = stored(linkage_pairs(events, fights, promotion) if pairs is None else pairs, "name-pairs")
     out = link_rows(events, fights, pairs, spec.left_ids, "event_name", spec.null_safe)
     if promotion == "VEL":
         out = out.withColumns(
