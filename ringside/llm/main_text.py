@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"']|"[^"]*"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
@@ -38,6 +38,8 @@ LEFT_OUT_NAMES = set(
     sponsor sponsored subscribe toolbar widget widget-area ad-banner ad-container ad-slot
     page-footer page-nav main-menu main-nav primary-nav nav-menu nav-bar side-bar left-sidebar right-sidebar""".split()
 )
+#: Lists and items of reader comments have many names, which start or end with the word.
+COMMENT_NAME = re.compile(r"comments?[-_]|.*[-_]comments?$")
 HEADER_NAMES = {"header", "site-header", "page-header", "masthead"}
 #: Only these are left out for their names; a heading's or paragraph's id says what it is about.
 CONTAINERS = {"div", "section", "ul", "ol", "li", "dl", "table", "tr", "td", "details", "center"}
@@ -82,7 +84,8 @@ def _left_out(tag: str, attributes: str, parent: Element) -> bool:
     if HIDDEN.search(attributes):
         return True
     names = {name.lower() for found in NAMES.findall(attributes) for name in "".join(found).split()}
-    return tag in CONTAINERS and bool(names & LEFT_OUT_NAMES or names & HEADER_NAMES and not in_article)
+    named = names & LEFT_OUT_NAMES or any(map(COMMENT_NAME.match, names))
+    return tag in CONTAINERS and bool(named or names & HEADER_NAMES and not in_article)
 
 
 def blocks_of(page: str) -> list[tuple[Element, str]]:
@@ -159,8 +162,8 @@ def main_text(page: str | None) -> str:
     kept = [best]
     for element in candidates.values():
         if element.parent is best.parent and element is not best and best.parent is not None:
-            texty = element.tag in TEXT_LIKE and element.linked * 2 < element.chars
-            if texty or element.score() >= 0.2 * best.score():
+            # However short: what isn't mostly links belongs to the text beside it.
+            if element.linked * 2 < element.chars:
                 kept.append(element)
     return "\n".join(text for element, text in blocks if any(element.within(part) for part in kept))
 

@@ -23,13 +23,14 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.session import keep
@@ -69,6 +70,13 @@ class RatioTable:
         starts = np.append(0, np.cumsum(np.bincount(slot, minlength=slots)))
         return cls(starts.astype(np.uint32), checks[order].astype(np.uint32), ratios[order].astype(np.float32))
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return iter((self.starts, self.checks, self.ratios))
+
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """The plain arrays on all executors, which needn't know this class."""
+        return spark.sparkContext.broadcast(tuple(self))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,10 +94,10 @@ def words_of(text: str | None) -> list[str]:
 class WordRatios(dict):
     """Log-likelihood ratio by word, worked out on first use."""
 
-    def __init__(self, table: RatioTable):
+    def __init__(self, table: Iterable[np.ndarray]):
         super().__init__()
-        self.starts, self.checks, self.ratios = map(memoryview, (table.starts, table.checks, table.ratios))
-        self.mask = len(table.starts) - 2
+        self.starts, self.checks, self.ratios = map(memoryview, table)
+        self.mask = len(self.starts) - 2
 
     def ratio(self, gram: str) -> float | None:
         """The gram's ratio, None where unknown."""
@@ -165,14 +173,13 @@ def every_fourth(classes: np.ndarray) -> np.ndarray:
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a column ``toxicity`` from 0 to 1.  NULL and empty texts
     and texts without letters get the score of a text whose words say nothing."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared, slope, offset = model.ratios.shared(documents.sparkSession), model.slope, model.offset
 
     @F.pandas_udf("double")
     def toxicity(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        fitted = shared.value
-        ratios = WordRatios(fitted.ratios)
+        ratios = WordRatios(shared.value)
         for texts in parts:
-            z = fitted.slope * np.array([ratios.of_text(text) for text in texts], float) + fitted.offset
+            z = slope * np.array([ratios.of_text(text) for text in texts], float) + offset
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
     return documents.withColumn("toxicity", toxicity("text"))
@@ -294,7 +301,7 @@ def _table(ratios: DataFrame) -> RatioTable:
 
 def _curve(texts: DataFrame, ratios: RatioTable) -> tuple[float, float]:
     """Slope and offset of the logistic curve, fitted to counts of rounded ratios."""
-    shared = texts.sparkSession.sparkContext.broadcast(ratios)
+    shared = ratios.shared(texts.sparkSession)
 
     def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, found = WordRatios(shared.value), Counter()

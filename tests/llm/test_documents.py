@@ -10,6 +10,7 @@ import random
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -254,3 +255,10 @@ def test_one_copy_of_every_word_stays_where_passages_meet(spark):
             left[row.doc_id][row.first_word : row.end_word] = [None] * (row.end_word - row.first_word)
     assert left[1] == x and left[2][80:] == y and left[4] == z and left[5][80:89] == own
     assert all(left[i].count(None) > 0.7 * len(texts[i]) for i in (3, 5, 6))
+
+
+def test_what_scoring_shares_needs_no_install(spark):
+    """Executors unpickle shared values without this package."""
+    table = toxicity.RatioTable.of(*np.zeros((3, 0), np.int64))
+    with open(table.shared(spark)._path, "rb") as file:
+        assert b"ringside" not in file.read()

@@ -30,6 +30,14 @@ def test_names_that_only_contain_a_listed_word_leave_nothing_out():
     assert main_text(page).split() == "One Two, two Three Four, four Five Six Seven".split()
 
 
+def test_short_parts_stay_and_comments_go():
+    long = "<p>" + "Many words, one after the other. " * 40 + "</p>"
+    page = f"""<body><div id="wrap"><div class="lead"><p>Lead.</p></div><svg width="1"/><section>{long}</section><section><p>Short.</p></section>
+    <div class="user-comments"><p>Nice one</p></div><div class="comment-item">Nice two</div><div><a href=/>Link link link</a></div></div></body>"""
+    lines = main_text(page).split("\n")
+    assert (lines[0], lines[2:]) == ("Lead.", ["Short."])
+
+
 def test_long_page_keeps_all_its_text():
     assert main_text("<article>" + "<p>a, b</p>" * 20_000 + "</article>").count("a, b") == 20_000
 
