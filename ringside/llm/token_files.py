@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 SHARD = 1 << 20
 #: A pair that occurs less often than this in a shard isn't worth a rule.
-FEWEST = 64
+FEWEST = 128
 OTHER_SPACE = regex.compile(r"[^\S ]")
 #: What is a piece by itself wherever it follows a letter; runs of letters are the others.
 NOT_LETTERS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
@@ -101,7 +101,7 @@ def _ranges(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nd
 def compress(ids: np.ndarray, fewest: int = FEWEST) -> dict:
     """The grammar of a sequence of ids.
 
-    Each round gives a rule to all pairs at least a quarter as frequent as the most frequent
+    Each round gives a rule to all pairs at least an eighth as frequent as the most frequent
     one.  Where two of them overlap, the left one is replaced.
     """
     symbols = ids.astype(np.uint64)
@@ -109,15 +109,16 @@ def compress(ids: np.ndarray, fewest: int = FEWEST) -> dict:
     rules: list[np.ndarray] = []
     while len(symbols) > 1 and new < 1 << 31:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        different, counts = np.unique(pairs, return_counts=True)
+        ordered = np.sort(pairs)
+        firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        counts = np.diff(firsts, append=len(ordered))
         if counts.max() < fewest:
             break
-        frequent = different[counts >= max(fewest, counts.max() // 4)]
+        frequent = ordered[firsts[counts >= max(fewest, counts.max() // 8)]]
         # A small table of hashes leaves out most places before they are looked up.
-        spread = lambda keys: (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
         marks = np.zeros(1 << 16, bool)
-        marks[spread(frequent)] = True
-        at = np.flatnonzero(marks[spread(pairs)])
+        marks[_slot(frequent)] = True
+        at = np.flatnonzero(marks[_slot(pairs)])
         rule = np.minimum(np.searchsorted(frequent, pairs[at]), len(frequent) - 1)
         found = frequent[rule] == pairs[at]
         at, rule = at[found], rule[found]
@@ -126,7 +127,9 @@ def compress(ids: np.ndarray, fewest: int = FEWEST) -> dict:
         odd = (at - at[np.searchsorted(chain, chain)]) % 2 == 1
         at, rule = at[~odd], rule[~odd]
         symbols[at] = rule + new
-        symbols = np.delete(symbols, at + 1)
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
         rules.append(frequent)
         new += len(frequent)
     pairs = np.concatenate([*rules, np.empty(0, np.uint64)])
@@ -146,6 +149,10 @@ def compress(ids: np.ndarray, fewest: int = FEWEST) -> dict:
     }
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+
+
 def expand(shard: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``stop`` of a shard; only the symbols that cover them
     are expanded."""
@@ -248,7 +255,7 @@ def read_ids(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = N
     expanded, and only files that may hold them are read.
     """
     rows = spark.read.schema(FILE).parquet(folder)
-    # One row for each part, and a part is what one task wrote.
+    # One short row for each task that wrote a part, so few enough to broadcast.
     parts = rows.groupBy("part").agg(F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
     parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("shift"))
     wanted = None if doc_ids is None else set(doc_ids)
@@ -273,7 +280,7 @@ def read_ids(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = N
                 columns = [pa.array(c, k) for c, k in zip(zip(*found), [pa.int64()] * 3 + [pa.binary()])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    placed = rows.join(parts, "part").select((F.col("before") + F.col("shift")).alias("start"), "doc_ids", "doc_tokens", "shards")
+    placed = rows.join(F.broadcast(parts), "part").select((F.col("before") + F.col("shift")).alias("start"), "doc_ids", "doc_tokens", "shards")
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
