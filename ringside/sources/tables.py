@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "promotions",
     "web_pages",
+    "archive_pages",
     "event_rows",
     "fight_rows",
     "result_payloads",
