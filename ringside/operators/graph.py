@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.session import stored
+from ringside.session import discard, stored
 
 
 def joined_nodes(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def joined_nodes(edges: DataFrame) -> DataFrame:
         )
         step = stored(near.groupBy("node").agg(F.min("first").getField("id").alias("next")), "joined")
         steps.append(step)
-        edges = stored(
+        redrawn = stored(
             edges.join(step.select(F.col("node").alias("src"), F.col("next").alias("a")), "src")
             .join(step.select(F.col("node").alias("dst"), F.col("next").alias("b")), "dst")
             .filter("a != b")
@@ -47,14 +47,17 @@ def joined_nodes(edges: DataFrame) -> DataFrame:
             .distinct(),
             "edges",
         )
+        discard(edges)
+        edges = redrawn
     if not steps:
         return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     ends = steps.pop()
     while steps:
         further = ends.select(F.col("node").alias("next"), F.col("next").alias("end"))
-        ends = stored(
-            steps.pop().join(further, "next", "left").select("node", F.coalesce("end", "next").alias("next")), "joined"
-        )
+        step = steps.pop()
+        followed = stored(step.join(further, "next", "left").select("node", F.coalesce("end", "next").alias("next")), "joined")
+        discard(step, ends)
+        ends = followed
     smallest = ends.groupBy("next").agg(F.min("node").alias("component"))
     return ends.join(smallest, "next").select("node", "component")
 
