@@ -22,9 +22,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from ringside.llm.tables import possibly_in, unused_name
 from ringside.operators.graph import joined_nodes
-from ringside.session import stored
+from ringside.session import discard, stored
 
 HASHES, BATCH = 128, 32
 #: 20 bands of 4 hashes miss a pair of similarity 0.8 once in 38,000 times.
@@ -167,12 +169,17 @@ def links_by_unit(units: DataFrame, compare: Callable[..., list[tuple[int, int]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, rows = None, [[] for _ in range(len(columns) + 1)]
-        found: list[tuple[bytes, bytes]] = []
+        found: list[tuple] = []
 
         def finish() -> None:
             if len(rows[0]) > 1:
                 found.extend((rows[0][a], rows[0][b]) for a, b in compare(*rows[1:]))
 
+        def pairs() -> pa.RecordBatch:
+            ends = [pa.array([pair[i] for pair in found], arrow_type) for i in (0, 1)]
+            found.clear()
+            return pa.RecordBatch.from_arrays(ends, ["src", "dst"])
+
         for batch in batches:
             keys = batch["unit"].to_numpy()
             if not len(keys):
@@ -185,23 +192,20 @@ def links_by_unit(units: DataFrame, compare: Callable[..., list[tuple[int, int]]
                     unit, rows = keys[start], [[] for _ in values]
                 for row, value in zip(rows, values):
                     row.extend(value[start:end])
-            yield _pairs(found)
-            found.clear()
+            yield pairs()
         finish()
-        yield _pairs(found)
+        yield pairs()
 
+    id_type = units.schema["set_id"].dataType
+    arrow_type = to_arrow_type(id_type)
     return (
         units.select("unit", "set_id", *columns)
         .repartition("unit")
         .sortWithinPartitions("unit", "set_id")
-        .mapInArrow(run, "src binary, dst binary")
+        .mapInArrow(run, f"src {id_type.simpleString()}, dst {id_type.simpleString()}")
     )
 
 
-def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.binary()) for i in (0, 1)], ["src", "dst"])
-
-
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss: float = 1e-4
 ) -> DataFrame:
@@ -224,12 +228,13 @@ def first_of_groups(
     """``documents`` with one row of each group of near duplicates: the one with the
     smallest id.  NULL and blank texts are no duplicates and all stay."""
     rows = _grouped(documents, shingle_words, similarity, miss)
-    copies = rows.filter("row_key != first.row_key").select("row_key").distinct()
-    kept = documents.withColumn("row_key", _row_key()).join(copies, "row_key", "left_anti")
-    repeated = rows.filter("row_key = first.row_key").groupBy("row_key").count().filter("count > 1").select("row_key")
+    key = unused_name(documents, "row_key")
+    copies = rows.filter("row_key != first.row_key").select(F.col("row_key").alias(key)).distinct()
+    kept = documents.withColumn(key, _row_key()).join(copies, key, "left_anti")
+    repeated = rows.filter("row_key = first.row_key").groupBy(F.col("row_key").alias(key)).count().filter("count > 1").select(key)
     if not repeated.isEmpty():
-        once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-        kept = kept.join(repeated, "row_key", "left_anti").unionByName(once)
+        once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+        kept = kept.join(repeated, key, "left_anti").unionByName(once)
     return kept.select(documents.columns)
 
 
@@ -282,6 +287,7 @@ def _grouped(documents: DataFrame, shingle_words: int, similarity: float, miss:
     )
     smallest = groups.groupBy("component").agg(F.min("first").alias("first"))
     named = stored(groups.drop("first").join(smallest, "component").select("set_id", "first"), "groups")
+    discard(sets)
     return sketches.join(named, "set_id", "left").select("doc_id", "row_key", "n_shingles", "first")
 
 
@@ -326,7 +332,8 @@ def _verified(
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], ["set_id", "component", "members", "hashes"])
 
     found = (
-        texts.join(wanted, "row_key")
+        possibly_in(texts, wanted, "row_key")
+        .join(wanted, "row_key")
         .select("set_id", "component", "members", "text")
         .mapInArrow(full_sets, "set_id binary, component binary, members long, hashes binary")
     )

@@ -11,6 +11,9 @@ paragraphs.  Paragraphs of one class in different documents are repeats.  Repeat
 that follow each other make up a stretch, and long enough stretches are reported.
 Of each class the document with the smallest id keeps its copy, so a stretch is cut
 into passages that stay and passages that go.
+
+Most paragraphs occur once.  Which sets and bands occur again is found from narrow
+keys, and only paragraphs that have them move on.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.llm.near_duplicates import STEP, WordHashes, exact_links, in_blocks, links_by_unit, scrambled
+from ringside.llm.tables import possibly_in
 from ringside.operators.graph import joined_nodes
-from ringside.session import stored
+from ringside.session import discard, stored
 
 RUN = 5
 #: A paragraph starts at the least of the runs up to so many words away, so it has at
@@ -34,9 +38,10 @@ REACH = 4
 LONGEST, STEP_WORDS = 48, 16
 #: Four bands of two values miss one of 60 pairs of similarity 0.8, and none of 1.
 BANDS, ROWS = 4, 2
-#: Up to so many other words between two repeats don't end a stretch.  They go with
-#: the repeats only if as many words stand between these in the first document.
-GAP = 16
+#: Up to so many other words between two repeats don't end a stretch; more if as many
+#: stand between them in the first document, as around a changed word.  Such words
+#: belong to no passage that is removed.
+GAP, CHANGED = 16, 40
 WORDS_AT_ONCE = 100_000
 NO_RUN = np.uint64(2**64 - 1)
 SEEDS = scrambled(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
@@ -67,8 +72,9 @@ def paragraph_cuts(runs: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([cuts, *steps]))
 
 
-def paragraphs(doc_ids: list[int], texts: list[list[bytes]], hashes: dict) -> pa.RecordBatch:
-    """The paragraphs of some texts, given as words, with their sets and bands."""
+def paragraphs(doc_ids: list[int], texts: list[list[bytes]], hashes: dict, fewest_runs: int) -> pa.RecordBatch:
+    """The paragraphs of some texts, given as words, with their sets.  Those of at least
+    ``fewest_runs`` runs also have their runs and bands."""
     sizes = np.array([len(words) for words in texts])
     ends = np.cumsum(sizes)
     h = np.fromiter((hashes[word] for words in texts for word in words), np.uint64, ends[-1])
@@ -92,22 +98,27 @@ def paragraphs(doc_ids: list[int], texts: list[list[bytes]], hashes: dict) -> pa
         for i in range(BANDS * ROWS):
             least = np.minimum.reduceat(scrambled(inner ^ SEEDS[i]), offsets[:-1])
             bands[:, i // ROWS] = scrambled(bands[:, i // ROWS] * STEP + least + np.uint64(i))
-    place, each = text_of[first], np.arange(len(first) + 1)
+    compared = n_runs >= fewest_runs
+    bands, inner = bands[compared], inner[np.repeat(compared, n_runs)]
+    place = text_of[first]
     columns = {
         "doc_id": pa.array(np.array(doc_ids, np.int64)[place]),
         "first_word": pa.array((first - (ends - sizes)[place]).astype(np.int32)),
         "end_word": pa.array((end - (ends - sizes)[place]).astype(np.int32)),
-        "set_id": _binary(ids, 8 * each),
-        "bands": pa.ListArray.from_arrays(pa.array((BANDS * each).astype(np.int32)), pa.array(bands.view(np.int64).ravel())),
-        "runs": _binary((inner >> np.uint64(32)).astype("<u4"), 4 * offsets),
+        "set_id": pa.array(ids.view(np.int64)),
+        "bands": pa.ListArray.from_arrays(_offsets(BANDS * compared), pa.array(bands.view(np.int64).ravel())),
+        "runs": _binary((inner >> np.uint64(32)).astype("<u4"), _offsets(4 * n_runs * compared)),
     }
     return pa.RecordBatch.from_pydict(columns)
 
 
-def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _offsets(sizes: np.ndarray) -> pa.Array:
+    return pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+
+
+def _binary(values: np.ndarray, offsets: pa.Array) -> pa.Array:
     """Binary values that follow each other in ``values``, cut at byte ``offsets``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
 
 
 def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words: int = 20) -> DataFrame:
@@ -121,10 +132,12 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
 
     Words are parted by white space and counted from 0.  ``first_doc_id`` is the
     smallest id that has part of the passage; ``removed`` says that earlier documents
-    have all of it.  Texts that are NULL, empty or of fewer words have none.
+    have all of it.  A copy with changed words has a passage on either side of them.  Texts that are NULL, empty or of fewer words have none.
     Rows with one id are one document; rows without an id are left out, since no
-    passage could be named by it.
+    passage could be named by it.  An empty table gives an empty one.
     """
+    # Sets of n and n + 1 runs are n / (n + 1) similar at most.
+    fewest_runs = next((n for n in range(1, 100) if n >= similarity * (n + 1) - 1e-9), 100)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = BareWordHashes()
@@ -137,24 +150,30 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
                     texts.append(words)
                     total += len(words)
                 if total > WORDS_AT_ONCE:
-                    yield paragraphs(doc_ids, texts, hashes)
+                    yield paragraphs(doc_ids, texts, hashes, fewest_runs)
                     doc_ids, texts, total = [], [], 0
             if texts:
-                yield paragraphs(doc_ids, texts, hashes)
+                yield paragraphs(doc_ids, texts, hashes, fewest_runs)
 
     pieces = stored(
         documents.filter("doc_id is not null")
         .selectExpr("cast(doc_id as long) doc_id", "text")
-        .mapInArrow(split, "doc_id long, first_word int, end_word int, set_id binary, bands array<long>, runs binary"),
+        .mapInArrow(split, "doc_id long, first_word int, end_word int, set_id long, bands array<long>, runs binary"),
         "paragraphs",
     )
-    classes = joined_nodes(_links(pieces, similarity)).withColumnRenamed("node", "set_id")
+    classes = stored(joined_nodes(_links(pieces, similarity)).withColumnRenamed("node", "set_id"), "classes")
+    copied = pieces.groupBy("set_id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a != b")
+    wanted = stored(
+        copied.select("set_id").join(classes, "set_id", "full").select("set_id", F.coalesce("component", "set_id").alias("class")),
+        "wanted",
+    )
     placed = stored(
-        pieces.select("doc_id", "first_word", "end_word", "set_id")
-        .join(classes, "set_id", "left")
-        .select("doc_id", "first_word", "end_word", F.coalesce("component", "set_id").alias("class")),
-        "classes",
+        possibly_in(pieces.select("doc_id", "first_word", "end_word", "set_id"), wanted, "set_id")
+        .join(wanted, "set_id")
+        .select("doc_id", "first_word", "end_word", "class"),
+        "placed",
     )
+    discard(pieces, classes, wanted)
     shared = (
         placed.groupBy("class")
         .agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("last_doc_id"))
@@ -173,8 +192,8 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     gap = F.col("first_word") - F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     before = {name: F.lag(name).over(in_order) for name in ("first_doc_id", "moved", "removed")}
     changed = (before["first_doc_id"] == F.col("first_doc_id")) & (F.abs(before["moved"] - F.col("moved")) < RUN)
-    cut = (before["removed"] != F.col("removed")) | F.col("removed") & (gap > 0) & ~changed
-    new_stretch = F.coalesce(gap > GAP, F.lit(True))
+    cut = (before["removed"] != F.col("removed")) | F.col("removed") & (gap > 0)
+    new_stretch = F.coalesce(gap > F.when(changed, CHANGED).otherwise(GAP), F.lit(True))
     whole = Window.partitionBy("doc_id", "stretch")
     return (
         repeats.withColumns({"new_stretch": new_stretch.cast("int"), "new_passage": (new_stretch | cut).cast("int")})
@@ -193,14 +212,24 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
 
 def _links(pieces: DataFrame, similarity: float) -> DataFrame:
     """Links between different paragraphs that share a band and are similar enough."""
+    # Two sets of one band differ in these 16 bits, but for one of 65,536 pairs.
+    tag = F.col("set_id").bitwiseAND(F.lit(0xFFFF))
+    crowded = stored(
+        pieces.select(tag.alias("tag"), F.explode("bands").alias("band"))
+        .groupBy("band")
+        .agg(F.min("tag").alias("a"), F.max("tag").alias("b"))
+        .filter("a != b")
+        .select("band"),
+        "crowded",
+    )
     banded = pieces.select("set_id", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
-    members = stored(banded.join(crowded.select("band"), "band").distinct(), "banded")
+    members = stored(possibly_in(banded, crowded, "band").join(crowded, "band").distinct(), "banded")
     counts = members.groupBy("band").agg(F.count("*").alias("members"), F.expr("bit_xor(xxhash64(set_id))").alias("who"))
     once = counts.groupBy("members", "who").agg(F.min("band").alias("band")).select("band", "members")
+    partners = stored(members.select("set_id").distinct(), "partners")
     sets = (
-        pieces.select("set_id", "runs")
-        .join(members.select("set_id").distinct(), "set_id", "left_semi")
+        possibly_in(pieces.select("set_id", "runs"), partners, "set_id")
+        .join(partners, "set_id")
         .groupBy("set_id")
         .agg(F.min("runs").alias("runs"))
     )
