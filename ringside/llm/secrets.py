@@ -18,6 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.llm.tables import unused_name
+
 #: Kind -> pattern and the fewest characters of a value, in the order of ties.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", 6),
@@ -154,7 +156,8 @@ def find_secrets(documents: DataFrame, ratios: list[float], margin: float = MARG
 
 def mask_secrets(documents: DataFrame, ratios: list[float], mask: str = "[secret]") -> DataFrame:
     """``documents`` with each secret, and secrets that overlap as one, replaced by
-    ``mask``.  Documents without secrets stay as they are."""
+    ``mask``.  Documents without secrets and all other columns stay as they are."""
+    spans = unused_name(documents, "secrets")
     text, start = F.col("text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(before: Column, span: Column) -> Column:
@@ -166,5 +169,6 @@ def mask_secrets(documents: DataFrame, ratios: list[float], mask: str = "[secret
         )
 
     rest = lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text)))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, rest)).otherwise(text)
-    return find_secrets(documents, ratios).withColumn("text", masked).drop("secrets")
+    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    found = documents.withColumn(spans, secret_spans(F.coalesce("text", F.lit("")), ratios))
+    return found.withColumn("text", masked).drop(spans)

@@ -170,8 +170,8 @@ def every_fourth(classes: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with a column ``toxicity`` from 0 to 1.  NULL and empty texts
+def score(documents: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """``documents`` with a score from 0 to 1 in ``column``.  NULL and empty texts
     and texts without letters get the score of a text whose words say nothing."""
     shared, slope, offset = model.ratios.shared(documents.sparkSession), model.slope, model.offset
 
@@ -182,7 +182,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             z = slope * np.array([ratios.of_text(text) for text in texts], float) + offset
             yield pd.Series(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
-    return documents.withColumn("toxicity", toxicity("text"))
+    return documents.withColumn(column, toxicity("text"))
 
 
 def _grams(texts: DataFrame) -> DataFrame:

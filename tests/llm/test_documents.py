@@ -15,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from ringside.llm import decontamination, fingerprints, near_duplicates, packing, passages, secrets, sharding, toxicity
+from ringside.llm.tables import possibly_in
 
 SCHEMA = "doc_id long, text string, source string"
 ODD = [(None, "alone"), (7, None), (8, ""), (8, ""), (9, " \n "), (10, "one two"), (10, "one two")]
@@ -262,3 +263,43 @@ def test_what_scoring_shares_needs_no_install(spark):
     table = toxicity.RatioTable.of(*np.zeros((3, 0), np.int64))
     with open(table.shared(spark)._path, "rb") as file:
         assert b"ringside" not in file.read()
+
+
+def test_short_passages_with_a_changed_word_are_found(spark):
+    r = random.Random(3)
+    rows = []
+    for i in range(100):
+        passage = words(i, 60)
+        for copy in (passage, [*passage[:30], "changed", *passage[31:]]):
+            before, after = (words(10_000 + 2 * len(rows) + j, r.randint(5, 60)) for j in (0, 1))
+            rows.append((len(rows), before, copy, after))
+    clean = [(1000 + i, words(50_000 + i, 150), [], []) for i in range(100)]
+    texts = {i: [*before, *copy, *after] for i, before, copy, after in rows + clean}
+    df = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    found = passages.repeated_passages(df).collect()
+    assert len({row.doc_id for row in found}) >= 0.9 * len(rows) and max(row.doc_id for row in found) < 1000
+    # A passage that is removed has a changed word only inside a similar paragraph.
+    for row in found:
+        if row.removed:
+            gone = texts[row.doc_id][row.first_word : row.end_word]
+            assert 10 * len(set(gone) - set(texts[row.first_doc_id])) <= len(gone)
+
+
+def test_tables_without_rows_give_none(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert passages.repeated_passages(empty).isEmpty() and near_duplicates.first_of_groups(empty).isEmpty()
+
+
+def test_columns_named_like_those_of_the_operators_stay(spark):
+    # The password is made up for this test.
+    rows = [(1, "password = abcdef123456", 5, "mine"), (2, "a b c d e f", 6, "mine"), (3, "a b c d e f", 7, "mine")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, row_key long, secrets string")
+    assert sorted(near_duplicates.first_of_groups(df).collect()) == rows[:2]
+    masked = secrets.mask_secrets(df, [0.0] * secrets.CODES**2).orderBy("doc_id").collect()
+    assert [tuple(row) for row in masked] == [(1, "[secret]", 5, "mine"), *rows[1:]]
+
+
+def test_wanted_rows_pass_the_bitmap_and_few_others(spark):
+    rows, wanted = spark.range(100_000).withColumnRenamed("id", "key"), spark.range(0, 100_000, 100).withColumnRenamed("id", "key")
+    passed = {row.key for row in possibly_in(rows, wanted, "key").collect()}
+    assert set(range(0, 100_000, 100)) <= passed and len(passed) < 1100
