@@ -17,6 +17,7 @@ from ringside.llm import secrets, toxicity
 from ringside.llm.decontamination import without_leaks
 from ringside.llm.near_duplicates import first_of_groups
 from ringside.llm.packing import pack_documents, read_tokenizer
+from ringside.llm.tables import unused_name
 from ringside.session import stored
 from ringside.sources.tables import read_table
 
@@ -27,7 +28,8 @@ MOST_TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without those that the toxicity model rejects."""
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
-    return toxicity.score(docs, model).filter(F.col("toxicity") < MOST_TOXIC).drop("toxicity")
+    score = unused_name(docs, "toxicity")
+    return toxicity.score(docs, model, score).filter(F.col(score) < MOST_TOXIC).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
