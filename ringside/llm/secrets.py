@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,28 @@ MAX_SAMPLES = 20_000
 SPAN = "struct<start: int, kind: int, end: int, value: string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element, ``join`` over it and all before it, such as running totals.
+
+    Each step doubles how far back an element reaches.  ``join`` gets NULL as its second
+    value where nothing is left to join.
+    """
+
+    def reach(known: Column, back: Column) -> Column:
+        return F.transform(known, lambda x, i: join(x, F.get(known, i - back)))
+
+    def doubled(array: Column) -> Column:
+        steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(array)))), lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(steps, array, reach)
+
+    return bound(values, doubled)
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """Spans of the leftmost matches that don't overlap.
 
@@ -52,18 +75,16 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
         F.regexp_extract_all(text, F.lit(parts), F.lit(0)).alias("part"),
         F.regexp_extract_all(text, F.lit(parts), F.lit(1)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(before: Column, x: Column) -> Column:
-        end = before["at"] + F.length(x["part"])
-        span = F.struct(
-            (end - F.length(x["value"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value")
-        )
-        spans = F.when(x["value"] == "", before["spans"]).otherwise(F.concat(before["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def span(x: Column, end: Column) -> Column:
+        start = end - F.length(x["value"])
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
+
+    def spans(cut: Column) -> Column:
+        ends = running(F.transform(cut, lambda x: F.length(x["part"])), lambda a, b: a + F.coalesce(b, F.lit(0)))
+        return F.filter(F.zip_with(cut, ends, span), lambda x: x["value"] != "")
 
-    found = F.aggregate(zipped, start, add, lambda x: x["spans"])
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.rlike(text, F.lit(pattern)), bound(zipped, spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _value(span: Column) -> Column:
@@ -139,12 +160,20 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
 
 def secret_spans(text: Column, ratios: list[float], margin: float = MARGIN) -> Column:
     """All spans: those of the patterns, and random runs that overlap none of them."""
-    fixed = pattern_spans(text)
     varied = lambda run: F.size(F.array_distinct(_codes(run["value"]))) >= FEWEST_DISTINCT
     likely = lambda run: varied(run) & (log_ratio(run["value"], ratios) >= margin)
     random = F.filter(_matches(text, RANDOM, len(PATTERNS)), likely)
-    apart = lambda run: ~F.exists(fixed, lambda span: (span["start"] < run["end"]) & (run["start"] < span["end"]))
-    return F.array_sort(F.concat(fixed, F.filter(random, apart)))
+    fixed = lambda span: span["kind"] < len(PATTERNS)
+
+    def apart(spans: Column) -> Column:
+        # The last end of a pattern's span before each span, and the next start after it.
+        ends = running(F.transform(spans, lambda x: F.when(fixed(x), x["end"])), F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(spans, lambda x: F.when(fixed(x), x["start"]))), F.least))
+        zipped = F.arrays_zip(spans.alias("span"), ends.alias("last"), starts.alias("next"))
+        free = lambda x: (F.coalesce(x["last"], F.lit(0)) <= x["span"]["start"]) & (F.coalesce(x["next"], x["span"]["end"]) >= x["span"]["end"])
+        return F.transform(F.filter(zipped, lambda x: fixed(x["span"]) | free(x)), lambda x: x["span"])
+
+    return bound(F.array_sort(F.concat(pattern_spans(text), random)), apart)
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
@@ -158,17 +187,29 @@ def mask_secrets(documents: DataFrame, ratios: list[float], mask: str = "[secret
     """``documents`` with each secret, and secrets that overlap as one, replaced by
     ``mask``.  Documents without secrets and all other columns stay as they are."""
     spans = unused_name(documents, "secrets")
-    text, start = F.col("text"), F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def add(before: Column, span: Column) -> Column:
-        gap = F.substring(text, before["at"] + 1, F.greatest(span["start"] - before["at"], F.lit(0)))
-        apart = (span["start"] >= before["at"]) & (span["end"] > before["at"])
-        return F.struct(
-            F.greatest(before["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(before["text"], gap, F.lit(mask))).otherwise(before["text"]).alias("text"),
-        )
-
-    rest = lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text)))
-    masked = F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
     found = documents.withColumn(spans, secret_spans(F.coalesce("text", F.lit("")), ratios))
+    masked = F.when(F.size(spans) > 0, F.array_join(_between(F.col("text"), F.col(spans)), mask)).otherwise(F.col("text"))
     return found.withColumn("text", masked).drop(spans)
+
+
+def _between(text: Column, spans: Column) -> Column:
+    """The parts of the text before, between and after the spans.
+
+    Finding a place in a text takes time in proportion to its distance from the start,
+    so the parts are cut from stretches that hold a hundred of them.
+    """
+    ends = running(F.transform(spans, lambda x: x["end"]), F.greatest)
+    before = F.concat(F.array(F.lit(0)), ends)
+    starts = F.concat(F.transform(spans, lambda x: x["start"]), F.array(F.length(text)))
+    gaps = F.zip_with(before, starts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    def stretch(some: Column) -> Column:
+        first = F.get(some, F.lit(0))["start"]
+        inside = F.substring(text, first + 1, F.element_at(some, -1)["end"] - first)
+        return bound(inside, lambda part: F.transform(some, lambda x: F.substring(part, x["start"] - first + 1, x["end"] - x["start"])))
+
+    def cut(apart: Column) -> Column:
+        hundreds = F.sequence(F.lit(1), F.size(apart), F.lit(100))
+        return F.flatten(F.transform(hundreds, lambda at: bound(F.slice(apart, at, 100), stretch)))
+
+    return bound(F.filter(gaps, lambda x: x["start"] <= x["end"]), cut)

@@ -139,6 +139,16 @@ def test_secrets_equal_python_patterns_and_random_runs_are_added(spark):
     assert masked[7] == "key [secret] here" and masked[1] is None and masked[6] == "[secret]"
 
 
+def test_many_secrets_in_one_text_are_found_and_masked(spark):
+    # The passwords are made up for this test.
+    text = "".join(f"é{i} password = abc{i:06d}; " for i in range(1234))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    none = [0.0] * secrets.CODES**2
+    spans = secrets.find_secrets(df, none).first().secrets
+    assert [text[s.start : s.end] for s in spans] == [f"password = abc{i:06d}" for i in range(1234)]
+    assert secrets.mask_secrets(df, none).first().text == re.sub(r"password = \w+", "[secret]", text)
+
+
 def test_fingerprints_follow_texts_and_next_rows_wrap(docs):
     text = docs.fillna("", ["text"])
     bits = fingerprints.lexicon(text, band=(0.1, 9.0))
