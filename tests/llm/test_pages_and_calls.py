@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
 from ringside.llm.json_schemas import problems
 from ringside.llm.main_text import extract_main_text, main_text
-from ringside.llm.tool_calls import link_tool_calls
+from ringside.llm.tool_calls import link_tool_calls, set_levels
 
 PAGE = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
 <div id="content"><h1>Title, x</h1><div class="body"><p>One, two &amp; three.<p>Four<br>five   six.</div></div>
@@ -64,6 +65,38 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert rows[2, "a"].problems == "$.m: unknown; $.n: not of type integer" and "JSON" in rows[2, "b"].problems
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_levels_equal_the_longest_chains_of_made_up_calls(spark, coalesce):
+    # Calls of two conversations use one to three calls of any earlier turn; the last ones wait for each other.
+    r, calls, expected = random.Random(3), [], {}
+    for conversation, size in ((1, 3000), (2, 40)):
+        for i in range(size):
+            used = r.sample(range(max(0, i - 50), i), min(i, r.randint(1, 3)))
+            expected[conversation, str(i)] = 1 + max([expected[conversation, str(u)] for u in used], default=-1)
+            calls.append((conversation, i, str(i), "add", json.dumps([{"$result": str(u)} for u in used] + [{"$result": "unknown"}])))
+        for i, other in ((size, size + 1), (size + 1, size)):
+            calls.append((conversation, i, str(i), "add", json.dumps({"$result": str(other)})))
+            expected[conversation, str(i)] = None
+    r.shuffle(calls)
+    df = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    # Without coalescing the long conversation reaches over several tasks.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        found = link_tool_calls(df, results, spark.createDataFrame([], "name string, schema string")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {(row.conv_id, row.call_id): row.level for row in found} == expected
+
+
+def test_calls_wait_for_those_of_other_tasks():
+    calls = [{"call_id": i, "used": used, "least": 0, "level": None} for i, used in (("a", []), ("b", ["a", "elsewhere"]), ("c", ["b"]))]
+    set_levels(calls)
+    assert [(c["level"], c["least"], c["used"]) for c in calls] == [(0, 0, set()), (None, 1, {"elsewhere"}), (None, 0, {"b"})]
+
+
 def test_problems_reach_into_lists():
     schema = {"type": "array", "items": {"enum": [1, 2]}}
     assert problems([1, 3], schema) == ["$[1]: not one of the allowed values"] and problems([True], {"items": {"type": "integer"}})
