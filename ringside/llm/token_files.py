@@ -22,6 +22,7 @@ from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SHARD = 1 << 20
+#: Characters of texts whose words are encoded together.
+TOGETHER = 1 << 24
 #: A pair that occurs less often than this in a shard isn't worth a rule.
 FEWEST = 128
 OTHER_SPACE = regex.compile(r"[^\S ]")
@@ -46,10 +49,10 @@ shards array<struct<tokens: long, rules: binary, lengths: binary, symbols: binar
 class WordBpe:
     """A BPE tokenizer with word ends, given as the text of its JSON file.
 
-    A faster encoder that knows bytes only does most of the work.  It is given texts in
-    which every piece ends with a space; no piece contains one, so a space stands for
-    the end of a word.  Texts with added tokens, or with letters that the two may treat
-    differently, are left to the tokenizer itself.
+    A faster encoder that knows bytes only does most of the work.  It gets each distinct
+    word of some texts once, one a line, with a space at the end of every piece; no piece
+    contains one, so a space stands for the end of a word.  Texts with added tokens, or
+    with letters that the two may treat differently, are left to the tokenizer itself.
     """
 
     def __init__(self, described: str):
@@ -64,7 +67,8 @@ class WordBpe:
                 ended = token.endswith(end) and token != end
                 word = bytes(letters[c] for c in (token.removesuffix(end) if ended else token))
                 ranks[word + b" " * ended] = rank
-        self.fast = tiktoken.Encoding("words", pat_str=r"\S+ ", mergeable_ranks=ranks, special_tokens={})
+        self.line = ranks.setdefault(b"\n", max(parts["model"]["vocab"].values()) + 1)
+        self.fast = tiktoken.Encoding("words", pat_str=r"\S+ |\n", mergeable_ranks=ranks, special_tokens={})
 
     def _apart(self, text: str) -> bool:
         """Whether only the tokenizer itself is sure to get the text right: a sigma is
@@ -73,12 +77,39 @@ class WordBpe:
             return True
         return not text.isascii() and any(c == "\u03a3" or category(c) == "Cn" for c in set(text))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids."""
-        if self._apart(text):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
-        text = OTHER_SPACE.sub(" ", normalize("NFC", text).lower())
-        return self.fast.encode_to_numpy(NOT_LETTERS.sub(r" \g<0> ", text) + " ", disallowed_special=())
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        apart = [self._apart(text) for text in texts]
+        spaced = ["" if alone else OTHER_SPACE.sub(" ", text) for text, alone in zip(texts, apart)]
+        words = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        coded = words.values.dictionary_encode()
+        distinct = pa.LargeListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        lines = normalize("NFC", pc.binary_join(distinct, "\n")[0].as_py() + "\n").lower()
+        lines = NOT_LETTERS.sub(r" \g<0> ", lines).replace("\n", " \n")
+        ids = self.fast.encode_to_numpy(lines, disallowed_special=())
+        ends = np.flatnonzero(ids == self.line)
+        starts = np.concatenate([[0], ends + 1])[:-1]
+        word = coded.indices.to_numpy()
+        counts = (ends - starts)[word]
+        before = np.concatenate([[0], np.cumsum(counts)])[words.offsets.to_numpy()]
+        found = np.split(_ranges(ids, starts[word], counts), before[1:-1])
+        return [self._alone(text) if alone else own for text, alone, own in zip(texts, apart, found)]
+
+    def _alone(self, text: str) -> np.ndarray:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def encoded(bpe: WordBpe, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each text, worked out for about TOGETHER characters at a time."""
+    some, held = [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        held += len(some[-1])
+        if held >= TOGETHER:
+            yield from bpe.encode(some)
+            some, held = [], 0
+    if some:
+        yield from bpe.encode(some)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -219,8 +250,8 @@ def write_ids(documents: DataFrame, folder: str, tokenizer: str, end: int, shard
             return pa.RecordBatch.from_pylist([out], FILE_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                waiting.append(np.append(bpe.encode(text.as_py() or ""), np.uint32(end)))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded(bpe, batch["text"])):
+                waiting.append(np.append(ids, np.uint32(end)))
                 doc_ids.append(doc_id)
                 held += len(waiting[-1])
                 if held >= shard:
