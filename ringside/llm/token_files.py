@@ -84,7 +84,7 @@ class WordBpe:
         words = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
         coded = words.values.dictionary_encode()
         distinct = pa.LargeListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
-        lines = normalize("NFC", pc.binary_join(distinct, "\n")[0].as_py() + "\n").lower()
+        lines = normalize("NFC", pc.binary_join(distinct, pa.scalar("\n", pa.large_string()))[0].as_py() + "\n").lower()
         lines = NOT_LETTERS.sub(r" \g<0> ", lines).replace("\n", " \n")
         ids = self.fast.encode_to_numpy(lines, disallowed_special=())
         ends = np.flatnonzero(ids == self.line)
