@@ -86,3 +86,29 @@ def test_linkage_plans_have_no_nested_loop_or_python(spark, data_dir):
         plan = fn(ev, fr)._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_one_large_name_is_joined_by_several_tasks(spark, monkeypatch):
+    from ringside.operators import linkage
+
+    monkeypatch.setattr(linkage, "ROWS_A_TASK", 50, raising=False)
+    event = spark.createDataFrame([("1", "Brasswing 1", "A hall"), ("1", "Brasswing 1", "A hall"), ("–", "Brasswing 2", None)], "event_num string, event string, venue string")
+    # Every fight is there twice.
+    fights = spark.createDataFrame([("Brasswing 1", str(i % 500)) for i in range(1000)] + [("Brasswing 9", "x")], "event_name string, winner string")
+    linked = L.link_promotion(event, fights, "BRW")
+    rows = linked.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(r.winner for r in rows) == Counter([None, *map(str, range(500))])
+    assert {(r.event, r.event_num, r.event_name) for r in rows} == {("Brasswing 1", "1", "Brasswing 1"), ("Brasswing 2", "cancelled", None)}
+    tasks = Counter(r.task for r in rows if r.winner)
+    assert len(tasks) > 3 and max(tasks.values()) < 250
+
+
+def test_rows_of_one_event_are_sorted_by_several_tasks(spark):
+    rows = spark.range(4000).selectExpr("date'2020-01-01' as date", "'Brasswing 1' as event", "cast(id as string) as winner", "'' as loser")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        tasks = L.newest_first(rows).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(tasks) == 4000 and max(tasks) < 2000
