@@ -112,3 +112,25 @@ def test_rows_of_one_event_are_sorted_by_several_tasks(spark):
     finally:
         spark.conf.unset(coalesce)
     assert sum(tasks) == 4000 and max(tasks) < 2000
+
+
+def test_names_of_a_numbered_series_are_compared_by_several_tasks(spark):
+    from ringside.plans.matcher import candidate_pairs
+
+    names = [f"Brasswing Fight Night {i}" for i in range(100, 160)]
+    events = spark.createDataFrame([(n,) for n in names], "event string")
+    pairs = candidate_pairs(events, events.withColumnRenamed("event", "event_name"), max_distance=0.2)
+    rows = pairs.withColumn("task", F.spark_partition_id()).collect()
+
+    def grams(name):
+        padded = f"  {name.lower()}  "
+        return {padded[i : i + 3] for i in range(len(padded) - 2)}
+
+    def distance(a, b):
+        return 1 - len(grams(a) & grams(b)) / len(grams(a) | grams(b))
+
+    found = {(r.event, r.event_name): r.jaccard_distance for r in rows}
+    assert len(found) == len(rows)
+    # Names that are this near share a bucket with a chance of over 0.99999.
+    assert found == {(a, b): distance(a, b) for a in names for b in names if distance(a, b) < 0.2}
+    assert len({r.task for r in rows}) > 8
