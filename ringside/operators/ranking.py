@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.session import stored
+from ringside.session import keep, stored
 
 #: Steps taken in one job before the error is looked at.
-STEPS = 8
+STEPS = 4
+
+#: Links that one task holds, about.
+LINKS_A_TASK = 200_000
 
 
 def passed_scores(links: DataFrame, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
@@ -20,39 +25,51 @@ def passed_scores(links: DataFrame, damping: float = 0.85, error: float = 1e-3)
 
     What the nodes without takers share only scales all scores, so it is left out and
     the scores are scaled at the end.  The rest is a sum of steps that never are
-    negative.  If no node's step is more than ``r`` times its step some rounds before,
-    with ``r`` below 1, all that is still to come is at most ``r / (1 - r)`` times what
-    those rounds added; it is also at most ``damping / (1 - damping)`` times the sum of
-    all last steps.  Rounds go on until one of the two bounds keeps every score within
-    ``error`` of the solution, which the second one reaches for any graph.
+    negative.  If every node's step is between ``q`` and ``r`` times its step some rounds
+    before, with ``r`` below 1, all that is still to come is between ``q / (1 - q)`` and
+    ``r / (1 - r)`` times what those rounds added.  Where nodes are well connected the two
+    soon meet, and the middle between them is added instead of taking further steps.  What is
+    to come is also at most ``damping / (1 - damping)`` times the sum of all last steps.
+    Rounds go on until one of the two keeps every score within ``error`` of the solution,
+    which the second one does in the end for any graph.
+
+    The links are dealt out by giver once and stay where they are: a step moves only what
+    the takers are given.
     """
-    shares = links.groupBy("giver", "taker").agg(F.sum("weight").alias("weight"))
+    tasks = max(1, math.ceil(links.count() / LINKS_A_TASK))
+    shares = links.repartition(tasks, "giver").groupBy("giver", "taker").agg(F.sum("weight").alias("weight"))
     given = shares.groupBy("giver").agg(F.sum("weight").alias("all"))
-    shares = stored(
-        shares.join(given, "giver").select("giver", "taker", (damping * F.col("weight") / F.col("all")).alias("share")), "shares"
-    )
-    nodes = shares.select(F.explode(F.array("giver", "taker")).alias("node")).distinct()
-    zero, one = F.lit(0.0), F.lit(1.0)
+    shares = shares.join(given.hint("merge"), "giver").select("giver", "taker", (damping * F.col("weight") / F.col("all")).alias("share"))
+    shares = keep(shares.sortWithinPartitions("giver"))
+    one = F.lit(1.0)
     # score: the sum so far; step: the last addition; old_*: both as the job began.
-    state = stored(nodes.select("node", one.alias("score"), one.alias("step"), one.alias("old_score"), one.alias("old_step")), "scores")
+    state = shares.select(F.explode(F.array("giver", "taker")).alias("node")).distinct()
+    state = stored(state.select("node", one.alias("score"), one.alias("step"), one.alias("old_score"), one.alias("old_step")), "scores")
     # Scaling can double a relative error, and both sides of it count.
     allowed = error / 3
     while True:
-        rows = state.select("node", "score", "step", F.col("score").alias("old_score"), F.col("step").alias("old_step"))
-        for _ in range(STEPS):
-            passed = rows.join(shares, rows["node"] == shares["giver"]).select(
-                F.col("taker").alias("node"), zero.alias("score"), (F.col("step") * F.col("share")).alias("step"),
-                zero.alias("old_score"), zero.alias("old_step"),
-            )
-            summed = rows.withColumn("step", zero).unionByName(passed).groupBy("node")
-            rows = summed.agg(*[F.sum(name).alias(name) for name in ("score", "step", "old_score", "old_step")])
-            rows = rows.withColumn("score", F.col("score") + F.col("step"))
-        state = stored(rows, "scores")
-        ratio = F.max(F.when(F.col("step") > 0, F.col("step") / F.col("old_step")))
-        added = F.max((F.col("score") - F.col("old_score")) / F.col("score"))
-        found = state.agg(ratio.alias("ratio"), added.alias("added"), F.sum("step").alias("last"), F.sum("score").alias("total")).first()
+        rows = state.select("node", F.col("score").alias("old_score"), F.col("step").alias("old_step")).repartition(tasks, "node")
+        step, score = rows.select("node", F.col("old_step").alias("step")), F.col("old_score")
+        for k in range(STEPS):
+            passed = step.join(shares, F.col("node") == F.col("giver")).select(F.col("taker").alias("node"), (F.col("step") * F.col("share")).alias("step"))
+            step = passed.repartition(tasks, "node").groupBy("node").agg(F.sum("step").alias("step"))
+            rows = rows.join(step.withColumnRenamed("step", f"step_{k}"), "node", "left")
+            last = F.coalesce(f"step_{k}", F.lit(0.0))
+            score = score + last
+        state = stored(rows.select("node", score.alias("score"), last.alias("step"), "old_score", "old_step"), "scores")
+        ratio = F.when(F.col("old_step") > 0, F.col("step") / F.col("old_step"))
+        added = F.col("score") - F.col("old_score")
+        found = state.agg(
+            F.min(ratio).alias("least"), F.max(ratio).alias("most"), F.max(added / F.col("score")).alias("added"),
+            F.sum("step").alias("last"), F.sum("score").alias("total"), F.sum(added).alias("all_added"),
+        ).first()
         if found.total is None:
             return state.select("node", "score")
-        r = found.ratio or 0.0
-        if (r < 1 and r / (1 - r) * found.added <= allowed) or found.last * damping / (1 - damping) <= allowed:
+        q, r = found.least or 0.0, found.most or 0.0
+        if r < 1:
+            low, high = q / (1 - q), r / (1 - r)
+            if (high - low) / 2 * found.added <= allowed:
+                rest = (low + high) / 2
+                return state.select("node", ((F.col("score") + rest * added) / (found.total + rest * found.all_added)).alias("score"))
+        if found.last * damping / (1 - damping) <= allowed:
             return state.select("node", (F.col("score") / found.total).alias("score"))

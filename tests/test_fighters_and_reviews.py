@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from ringside.operators import ranking
 from ringside.operators.differences import row_changes
 from ringside.operators.ranking import passed_scores
 from ringside.plans import fighters, reviews, star
-from ringside.session import fresh_dir
+from ringside.session import fresh_dir, stored
 
 SCHEMA = """organization string, event_num string, event string, date date, venue string, city string, state string,
 country string, attendance int, weight_class string, winner string, loser string, method string, round int, time double,
@@ -83,6 +84,17 @@ def test_scores_are_within_the_error_of_an_exact_solution(spark):
     assert passed_scores(spark.createDataFrame([], "giver string, taker string, weight long")).count() == 0
 
 
+def test_well_connected_nodes_need_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ranking, "stored", lambda df, name: written.append(name) or stored(df, name))
+    r = random.Random(8)
+    links = [(f"n{i}", f"n{j}", r.randint(1, 3)) for i in range(60) for j in r.sample(range(60), 15) if i != j]
+    found = passed_scores(spark.createDataFrame(links, "giver string, taker string, weight long")).collect()
+    exact = solved(links)
+    assert max(abs(row.score / exact[row.node] - 1) for row in found) < 1e-3
+    assert (written.count("scores") - 1) * ranking.STEPS <= 16
+
+
 def test_changes_count_repeated_rows_and_nulls(spark, bouts):
     old, new = bouts[:50] + [bouts[0]] * 3, bouts[5:] + [("new", None, None, "Di", None)]
     found = {r.event: r for r in reviews.catalogue_changes(catalogue(spark, old), catalogue(spark, new)).collect()}
