@@ -1,7 +1,7 @@
 """What fighters had done before a bout, their streaks and their strength.
 
-Histories are worked out on one row for each fighter and day, so a window holds at most
-as many rows as there are days, however often a fighter is named.
+Histories are worked out on one row for each fighter and day, so a fighter's window holds
+at most as many rows as there are days, however often the fighter is named.
 """
 
 from __future__ import annotations
@@ -33,35 +33,42 @@ def tale_of_the_tape(catalogue: DataFrame) -> DataFrame:
     Bouts of the same day never count for each other; repeated rows count each time.
     """
     bouts = _bouts(catalogue).filter("date is not null").select("organization", "event", "date", "method", "winner", "loser")
-    bouts = stored(bouts, "bouts")
-    won = _decided().cast("long")
+    # Even numbers: a winner's side has its bout's number, a loser's side the one after it.
+    bouts = stored(bouts.withColumn("bout", 2 * F.monotonically_increasing_id()), "bouts")
+    won, none = _decided().cast("long"), F.lit(0).cast("long")
     sides = bouts.select(
         "date",
         F.inline(
             F.array(
-                F.struct(F.col("winner").alias("fighter"), won.alias("wins"), F.lit(0).cast("long").alias("losses")),
-                F.struct(F.col("loser").alias("fighter"), F.lit(0).cast("long").alias("wins"), won.alias("losses")),
+                F.struct(F.col("winner").alias("fighter"), won.alias("wins"), none.alias("losses"), F.col("bout").alias("side")),
+                F.struct(F.col("loser").alias("fighter"), none.alias("wins"), won.alias("losses"), (F.col("bout") + 1).alias("side")),
             )
         ),
     )
-    days = sides.groupBy("fighter", "date").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    days = sides.groupBy("fighter", "date").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"), F.collect_list("side").alias("sides"))
     by_day = Window.partitionBy("fighter").orderBy("date")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def earlier(name: str):
         return F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name)
 
-    days = days.select("fighter", "date", earlier("wins"), earlier("losses"), F.date_diff("date", F.lag("date").over(by_day)).alias("days_off"))
-
-    pair = [F.least("winner", "loser").alias("a"), F.greatest("winner", "loser").alias("b")]
-    met = bouts.groupBy(*pair, "date").agg(F.count("*").alias("n"))
-    pair_before = Window.partitionBy("a", "b").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    met = met.select("a", "b", "date", F.coalesce(F.sum("n").over(pair_before), F.lit(0)).alias("earlier_meetings"))
-
-    out = bouts.select("*", *pair)
-    for side in ("winner", "loser"):
-        out = out.join(days.select(F.col("fighter").alias(side), "date", *[F.col(c).alias(f"{side}_{c}") for c in days.columns[2:]]), [side, "date"])
-    return out.join(met, ["a", "b", "date"]).select(
+    days = days.select("sides", earlier("wins"), earlier("losses"), F.date_diff("date", F.lag("date").over(by_day)).alias("days_off"))
+    facts = days.select(F.explode("sides").alias("side"), "wins", "losses", "days_off")
+
+    pair = Window.partitionBy(F.least("winner", "loser"), F.greatest("winner", "loser")).orderBy("date")
+    met = bouts.select(F.col("bout").alias("side"), (F.rank().over(pair) - 1).cast("long").alias("earlier_meetings"))
+
+    # Only these numbers move until every bout has its own; its names and texts move once.
+    bout = F.col("side") - F.col("side") % 2
+    facts = facts.unionByName(met, allowMissingColumns=True).groupBy(bout.alias("bout")).agg(
+        *[
+            F.max(F.when(F.col("side") % 2 == odd, F.col(name))).alias(f"{side}_{name}")
+            for name in ("wins", "losses", "days_off")
+            for odd, side in enumerate(("winner", "loser"))
+        ],
+        F.max("earlier_meetings").alias("earlier_meetings"),
+    )
+    return bouts.join(facts, "bout").select(
         "organization", "event", "date", "method", "winner", "loser", "winner_wins", "winner_losses", "loser_wins",
         "loser_losses", "winner_days_off", "loser_days_off", "earlier_meetings",
     )

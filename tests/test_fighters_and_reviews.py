@@ -56,6 +56,25 @@ def test_streaks_equal_a_plain_loop(spark, bouts):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_histories_equal_a_plain_loop_and_texts_move_once(spark, bouts):
+    named = [(e, d, w.strip(), l.strip(), m) for e, d, w, l, m in bouts if d and w and l and w.strip() and l.strip()]
+    named = [b for b in named if b[2] != b[3]]
+    expected = []
+    for event, day, winner, loser, method in named:
+        before = [b for b in named if b[1] < day]
+        facts = []
+        for name in (winner, loser):
+            decided = [b for b in before if not (b[4] or "").startswith(("Draw", "No Contest"))]
+            last = max((b[1] for b in before if name in b[2:4]), default=None)
+            facts.append((sum(b[2] == name for b in decided), sum(b[3] == name for b in decided), last and (day - last).days))
+        (w_wins, w_losses, w_off), (l_wins, l_losses, l_off) = facts
+        meetings = sum({winner, loser} == set(b[2:4]) for b in before)
+        expected.append(("X", event, day, method, winner, loser, w_wins, w_losses, l_wins, l_losses, w_off, l_off, meetings))
+    found = fighters.tale_of_the_tape(catalogue(spark, bouts))
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
 def solved(links):
     nodes = sorted({n for link in links for n in link[:2]})
     at, given = {n: i for i, n in enumerate(nodes)}, Counter()
