@@ -114,6 +114,25 @@ def test_rows_of_one_event_are_sorted_by_several_tasks(spark):
     assert sum(tasks) == 4000 and max(tasks) < 2000
 
 
+def test_more_fights_are_sorted_by_more_tasks(spark):
+    rows = spark.range(4000).selectExpr("date'2020-01-01' + cast(id % 90 as int) as date", "'Brasswing 1' as event", "cast(id as string) as winner", "'' as loser")
+    ordered = L.newest_first(rows, 30 * L.ROWS_A_TASK)
+    assert max(Counter(r.task for r in ordered.withColumn("task", F.spark_partition_id()).collect()).values()) < 400
+    found = [(r.date, r.winner) for r in ordered.collect()]
+    assert found == sorted(sorted(found, key=lambda r: r[1]), key=lambda r: r[0], reverse=True) and len(found) == 4000
+
+
+def test_tasks_that_join_a_large_name_are_of_nearly_equal_size(spark, monkeypatch):
+    from ringside.operators import linkage
+
+    monkeypatch.setattr(linkage, "ROWS_A_TASK", 1000)
+    event = spark.createDataFrame([("1", "Brasswing 1")], "event_num string, event string")
+    fights = spark.createDataFrame([("Brasswing 1", str(i)) for i in range(40_000)], "event_name string, winner string")
+    linked = L.link_promotion(event, fights, "BRW").withColumn("task", F.spark_partition_id())
+    tasks = Counter(r.task for r in linked.collect())
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 2500
+
+
 def test_names_of_a_numbered_series_are_compared_by_several_tasks(spark):
     from ringside.plans.matcher import candidate_pairs
 
