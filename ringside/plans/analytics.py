@@ -316,9 +316,7 @@ def fighter_career_span(catalogue: DataFrame) -> DataFrame:
 def rematches(catalogue: DataFrame) -> DataFrame:
     """Unordered fighter pairs who met at least twice."""
     w, l = fighter_name("winner"), fighter_name("loser")
-    met = catalogue.select(
-        F.least(w, l).alias("fighter_a"), F.greatest(w, l).alias("fighter_b"), "date"
-    ).filter(F.col("fighter_a").isNotNull() & F.col("fighter_b").isNotNull() & (F.col("fighter_a") != F.col("fighter_b")))
+    met = catalogue.filter(w != l).select(F.least(w, l).alias("fighter_a"), F.greatest(w, l).alias("fighter_b"), "date")
     return (
         met.groupBy("fighter_a", "fighter_b")
         .agg(F.count("*").alias("meetings"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
