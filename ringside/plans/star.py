publish_star_schema: check all ids in one pass over the published tables

Symptom: checking the published tables read bouts and fighters three times each and moved every fighter id between tasks several times.
Evidence: of 20.3 million rows read for 1.31 million fight rows, 8.7 million were read by five separate checks, which shuffled 468 of 862 MB.
Fix: the ids of events, fighters and bouts meet in one group for each id, and all five rules are tested there; a fighter named very often is summed up before it is moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1500 s, shuffle 5.52 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 5.77 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 271 -> 570 MB; at 6 GB of input CPU 7154 -> 6266 s, shuffle 38.16 -> 27.12 GB, spill 0.00 -> 0.00 GB, read 58.15 -> 34.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 974 -> 845 MB; with hot keys, at 1 GB of input CPU 1388 -> 1427 s, shuffle 5.22 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 271 -> 537 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.functions import content_id, fighter_name
@@ -37,18 +37,42 @@ def star_tables(catalogue: DataFrame) -> dict[str, DataFrame]:
     return {"events": events, "fighters": fighters, "bouts": bouts}
 
 
+def id_uses(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each event and fighter id with the number of rows its own table has for it, and whether
+    bouts have it as event, winner or loser.  Every table is read once."""
+    events, fighters, bouts = (tables[name] for name in TABLES)
+
+    def found(kind: str, id: str, place: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(id).alias("id"), F.lit(place).alias("place"))
+
+    uses = bouts.select(
+        F.inline(F.array(found("event", "event_id", "event"), found("fighter", "winner_id", "winner"), found("fighter", "loser_id", "loser")))
+    ).filter("kind = 'event' or id is not null")
+    ids = (
+        events.select(found("event", "event_id", "table").alias("id"))
+        .unionByName(fighters.select(found("fighter", "fighter_id", "table").alias("id")))
+        .select("id.*")
+        .unionByName(uses)
+    )
+    return ids.groupBy("kind", "id").agg(
+        F.count_if(F.col("place") == "table").alias("listed"),
+        *[F.max(F.col("place") == place).alias(place) for place in ("event", "winner", "loser")],
+    )
+
+
 def broken_rules(tables: dict[str, DataFrame]) -> list[str]:
     """The checks that the tables fail: ids are unique, and bouts refer to what exists."""
-    events, fighters, bouts = (tables[name] for name in TABLES)
+    repeated = F.col("listed") > 1
+    missing = (F.col("listed") == 0) | F.col("id").isNull()
     checks = {
-        "event ids are not unique": events.groupBy("event_id").count().filter("count > 1"),
-        "fighter ids are not unique": fighters.groupBy("fighter_id").count().filter("count > 1"),
-        "bouts refer to events that don't exist": bouts.join(events, "event_id", "left_anti"),
+        "event ids are not unique": repeated & (F.col("kind") == "event"),
+        "fighter ids are not unique": repeated & (F.col("kind") == "fighter"),
+        "bouts refer to events that don't exist": missing & F.col("event"),
+        "bouts refer to a winner_id that doesn't exist": missing & F.col("winner"),
+        "bouts refer to a loser_id that doesn't exist": missing & F.col("loser"),
     }
-    for side in ("winner_id", "loser_id"):
-        named = bouts.filter(F.col(side).isNotNull()).select(F.col(side).alias("fighter_id"))
-        checks[f"bouts refer to a {side} that doesn't exist"] = named.join(fighters, "fighter_id", "left_anti")
-    return [rule for rule, failing in checks.items() if not failing.isEmpty()]
+    failed = id_uses(tables).agg(*[F.max(failing).alias(rule) for rule, failing in checks.items()]).first()
+    return [rule for rule in checks if failed[rule]]
 
 
 def publish(tables: dict[str, DataFrame], folder: str) -> int:

@@ -150,3 +150,23 @@ def test_a_broken_reference_stops_publication(spark, bouts):
             star.publish(broken, folder)
     assert star.published(spark, folder, "bouts").count() == count
     assert star.publish(tables, folder) == 1
+
+
+def test_checks_name_each_broken_rule_and_read_each_table_once(spark):
+    def tables(events, fighters, bouts):
+        rows = {"events": (events, "event_id string"), "fighters": (fighters, "fighter_id string"), "bouts": (bouts, "event_id string, winner_id string, loser_id string")}
+        return {name: stored(spark.createDataFrame(*table), f"test-{name}") for name, table in rows.items()}
+
+    event, fighter = "event ids are not unique", "fighter ids are not unique"
+    no_event, no_winner, no_loser = "bouts refer to events that don't exist", "bouts refer to a winner_id that doesn't exist", "bouts refer to a loser_id that doesn't exist"
+    # An event's id may equal a fighter's; a side without an id refers to nothing.
+    fine = tables([("e",), ("a",)], [("a",), ("b",), ("unused",)], [("e", "a", "b"), ("e", "a", None), ("e", "a", "b"), ("a", None, "a")])
+    assert star.broken_rules(fine) == []
+    assert star.id_uses(fine)._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+    assert star.broken_rules(tables([], [], [])) == []
+    assert star.broken_rules(tables([("e",), ("e",)], [("a",), ("b",)], [("e", "a", "b")])) == [event]
+    assert star.broken_rules(tables([("e",)], [("a",), ("a",)], [("e", "a", "a")])) == [fighter]
+    assert star.broken_rules(tables([("e",), ("b",)], [("a",), ("e",)], [("e", "a", "b"), ("a", "a", None)])) == [no_event, no_loser]
+    assert star.broken_rules(tables([("e",)], [("b",)], [("e", "a", "b")])) == [no_winner]
+    # An event without an id is none that bouts can refer to.
+    assert star.broken_rules(tables([(None,)], [(None,), (None,)], [(None, None, None)])) == [fighter, no_event]
