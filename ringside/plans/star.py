publish_star_schema: keep names, not ids, in the table that the published ones are made from

Symptom: the list of fighters moved each name together with its 64-character id, and the table that all three published ones are made from held both ids of every bout.
Evidence: for 1.31 million fight rows that table was written with 236 MB, mostly ids, and finding the distinct fighters shuffled 230 of 682 MB.
Fix: only needed columns are kept, fighters are told apart by name, and a fighter's id is made from the name where fighters and bouts are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1555 -> 1500 s, shuffle 5.52 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 5.77 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 271 -> 570 MB; at 6 GB of input CPU 7154 -> 6266 s, shuffle 38.16 -> 27.12 GB, spill 0.00 -> 0.00 GB, read 58.15 -> 34.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 974 -> 845 MB; with hot keys, at 1 GB of input CPU 1388 -> 1427 s, shuffle 5.22 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 5.34 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 271 -> 537 MB.

@@ -16,24 +16,27 @@ from ringside.functions import content_id, fighter_name
 from ringside.session import last_finished, stored
 
 TABLES = ("events", "fighters", "bouts")
-BOUT_COLUMNS = ["event_id", "winner_id", "loser_id", "weight_class", "method", "round", "time", "fight_card"]
+BOUT_FACTS = ["weight_class", "method", "round", "time", "fight_card"]
 EVENT_FACTS = ["event_num", "venue", "city", "state", "country", "attendance"]
 
 
 def star_tables(catalogue: DataFrame) -> dict[str, DataFrame]:
     """Events, fighters and bouts; ids follow from names and dates alone."""
     key = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("organization", "event", "date")]
-    winner, loser = fighter_name("winner"), fighter_name("loser")
-    rows = catalogue.withColumns(
-        {"event_id": content_id(F.concat_ws("|", *key)), "winner": winner, "loser": loser}
-    ).withColumns({"winner_id": content_id("winner"), "loser_id": content_id("loser")})
+    rows = catalogue.select(
+        content_id(F.concat_ws("|", *key)).alias("event_id"), "organization", "event", "date", *EVENT_FACTS,
+        fighter_name("winner").alias("winner"), fighter_name("loser").alias("loser"), *BOUT_FACTS,
+    )
     rows = stored(rows, "star")
     # An event's rows may differ in its facts; all are taken from one of them.
     facts = F.max(F.struct("organization", "event", "date", *EVENT_FACTS)).alias("facts")
     events = rows.groupBy("event_id").agg(facts).select("event_id", "facts.*")
-    sides = rows.select(F.inline(F.array(*[F.struct(F.col(f"{s}_id").alias("fighter_id"), F.col(s).alias("name")) for s in ("winner", "loser")])))
-    fighters = sides.filter("name is not null").distinct()
-    bouts = rows.filter("winner is not null or loser is not null").select(*BOUT_COLUMNS)
+    # Ids of fighters are longer than names, so they are made where they are written.
+    names = rows.select(F.explode(F.array("winner", "loser")).alias("name")).filter("name is not null").distinct()
+    fighters = names.select(content_id("name").alias("fighter_id"), "name")
+    bouts = rows.filter("winner is not null or loser is not null").select(
+        "event_id", content_id("winner").alias("winner_id"), content_id("loser").alias("loser_id"), *BOUT_FACTS
+    )
     return {"events": events, "fighters": fighters, "bouts": bouts}
 
 

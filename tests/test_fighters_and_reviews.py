@@ -4,7 +4,9 @@ catalogues."""
 from __future__ import annotations
 
 import datetime
+import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -170,3 +172,23 @@ def test_checks_name_each_broken_rule_and_read_each_table_once(spark):
     assert star.broken_rules(tables([("e",)], [("b",)], [("e", "a", "b")])) == [no_winner]
     # An event without an id is none that bouts can refer to.
     assert star.broken_rules(tables([(None,)], [(None,), (None,)], [(None, None, None)])) == [fighter, no_event]
+
+
+def test_names_move_without_ids_and_give_the_same_ids_everywhere(spark):
+    # Made-up names: spaces around them don't count, and a side may have none.
+    day = datetime.date(2020, 1, 1)
+    bouts = [("e", day, "Ann", "\u00a0Bo ", None), ("e", day, " Ann", "  ", "KO"), ("e", None, None, "", None), ("f", day, "Bo", "Ann", None)]
+    tables = star.star_tables(catalogue(spark, bouts + bouts[:1]))
+
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    ann, bo = sha("Ann"), sha("Bo")
+    assert sorted(map(tuple, tables["fighters"].collect())) == sorted([(ann, "Ann"), (bo, "Bo")])
+    on_day = sha("X|e|2020-01-01")
+    sides = Counter(tuple(r)[:3] for r in tables["bouts"].collect())
+    assert sides == {(on_day, ann, bo): 2, (on_day, ann, None): 1, (sha("X|f|2020-01-01"), bo, ann): 1}
+    assert {r.event_id for r in tables["events"].collect()} == {on_day, sha("X|e|"), sha("X|f|2020-01-01")}
+    plan = tables["fighters"]._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert len(set(moved)) == 1 and re.fullmatch(r"name#\d+", moved[0])
